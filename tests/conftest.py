@@ -13,7 +13,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import assert_same_rows, duckdb_rows, spark_rows  # noqa
 
 
 def _data_root() -> str:
