@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,25 +79,33 @@ class Round:
 
 
 def run_round(points: DataFrame, centers: list[float], number: int) -> Round:
-    """Assigns, moves the centres and measures the SSE about the new centres."""
-    x = F.col("followers").cast("double")
-    w = F.col("users")
-    labelled = points.withColumn("cluster", nearest_center(x, centers))
+    """Assigns, moves the centres and measures the SSE about the new centres.
+
+    One aggregate per round: per cluster the exact sums ``n = sum(w)``,
+    ``s1 = sum(w x)`` and ``s2 = sum(w x^2)`` (as 38-digit decimals), from
+    which the new centre ``s1 / n`` and the error about it,
+    ``(s2 n - s1^2) / n``, are computed exactly on the driver for k clusters.
+    """
+    x = F.col("followers")
+    w = F.col("users").cast("decimal(38,0)")
+    xd = x.cast("decimal(38,0)")
+    labelled = points.withColumn("cluster", nearest_center(x.cast("double"), centers))
     stats = {r["cluster"]: r for r in labelled.groupBy("cluster")
-             .agg(F.sum(w).alias("n"), F.sum(x * w).alias("s")).collect()}
-    new_centers, sizes = [], []
+             .agg(F.sum(w).alias("n"), F.sum(xd * w).alias("s1"),
+                  F.sum(xd * xd * w).alias("s2")).collect()}
+    new_centers, sizes, sse = [], [], []
     for i, c in enumerate(centers):
         r = stats.get(i)
-        if r is None or not r["n"]:
+        n = int(r["n"]) if r is not None and r["n"] is not None else 0
+        if n == 0:
             new_centers.append(c)
             sizes.append(0)
-        else:
-            new_centers.append(float(r["s"]) / float(r["n"]))
-            sizes.append(int(r["n"]))
-    gap = x - center_value(F.col("cluster"), new_centers)
-    errs = {r["cluster"]: float(r["e"]) for r in labelled.groupBy("cluster")
-            .agg(F.sum(gap * gap * w).alias("e")).collect()}
-    sse = [errs.get(i, 0.0) if sizes[i] else 0.0 for i in range(len(centers))]
+            sse.append(0.0)
+            continue
+        s1, s2 = int(r["s1"]), int(r["s2"])
+        new_centers.append(float(Fraction(s1, n)))
+        sizes.append(n)
+        sse.append(float(Fraction(s2 * n - s1 * s1, n)))
     return Round(number, new_centers, sizes, sse)
 
 

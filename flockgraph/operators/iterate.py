@@ -2,21 +2,40 @@
 
 Catalyst has no fixed-point operator, so iterative algorithms loop on the
 driver and build one small plan per round.  Without a cut, each round's plan
-would contain all earlier rounds.  ``materialize`` writes the state with a
-reliable checkpoint into the shared checkpoint folder
-(``spark.checkpoint.dir``): the files survive the loss of an executor, and
-the plan of the next round starts from them.  The checkpoint also resets the
-planner's size estimate to the real size of the state.
+would contain all earlier rounds.  ``materialize`` writes the state as
+Parquet into a fresh folder of the shared checkpoint storage
+(``spark.checkpoint.dir``) and reads it back: the files survive the loss of
+an executor, the next round's plan starts from them, and the planner sees the
+real size of the state instead of an estimate compounded over rounds.
+
+A reliable ``DataFrame.checkpoint`` would do the same but computes its input
+twice (once for the action, once to write the files); one Parquet write does
+it once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from flockgraph.config import new_work_dir
+
+
+def materialize_at(df: DataFrame, name: str = "state") -> tuple[DataFrame, str]:
+    """``df`` computed once, saved to shared storage; returns it and its folder."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
 
-from flockgraph.config import ensure_checkpoint_dir
+def materialize(df: DataFrame, name: str = "state") -> DataFrame:
+    """``df`` computed once and saved to shared storage."""
+    return materialize_at(df, name)[0]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once and saved to reliable shared storage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def release(spark: SparkSession, path: str) -> None:
+    """Deletes a folder written by ``materialize_at`` in this run, once no
+    DataFrame still in use reads it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -113,7 +113,7 @@ def kmeans_history(spark: SparkSession, tables_dir: str, set_name: str = DEFAULT
     out = new_work_dir(spark, "kmeans_history")
 
     def save(rnd):
-        write_centers(clustering.final_table(spark, rnd), f"{out}/centers-{rnd.number}")
+        write_centers(spark, rnd.centers, f"{out}/centers-{rnd.number}")
 
     run = clustering.kmeans(points, seeds, on_round=save)
     return clustering.history_table(spark, run)
