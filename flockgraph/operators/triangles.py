@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockgraph.operators.degrees import filter_by_max_id
+from flockgraph.operators.iterate import materialize
 
 #: Largest number of distinct pairs the broadcast strategy will ship to every
 #: task (three longs each: about 24 bytes a row before hashing overhead).
@@ -109,7 +110,7 @@ def _oriented_edges(pairs: DataFrame) -> DataFrame:
 def _three_vertex_triangles(pairs: DataFrame) -> DataFrame:
     """Each undirected triangle ``x < y < z`` (by rank) once, with the weights
     ``c1`` of cycle ``x->y->z->x`` and ``c2`` of cycle ``x->z->y->x``."""
-    o = _oriented_edges(pairs)
+    o = materialize(_oriented_edges(pairs), "oriented_edges")
     oy = o.select(F.col("lo").alias("x"), F.col("hi").alias("y"), F.col("hi_deg").alias("dy"),
                   F.col("fwd").alias("a_xy"), F.col("back").alias("a_yx"))
     oz = o.select(F.col("lo").alias("x"), F.col("hi").alias("z"), F.col("hi_deg").alias("dz"),
@@ -126,8 +127,12 @@ def _three_vertex_triangles(pairs: DataFrame) -> DataFrame:
 
 
 def trace_a3_ordered(edges: DataFrame) -> DataFrame:
-    """One row, ``trace``: ``trace(A^3)`` by the degree-ordered method."""
-    pairs = edge_multiplicities(edges)
+    """One row, ``trace``: ``trace(A^3)`` by the degree-ordered method.
+
+    The pair table and the oriented edge table are each read several times,
+    so both are materialised once rather than recomputed from the edges.
+    """
+    pairs = materialize(edge_multiplicities(edges), "edge_pairs")
     loops, mutual = _loops_and_mutuals(pairs)
     cubes = loops.select((F.col("l") * F.col("l") * F.col("l")).alias("t"))
     loop_pairs = (mutual.join(loops, "u")
@@ -140,7 +145,7 @@ def trace_a3_ordered(edges: DataFrame) -> DataFrame:
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     """``user_id, triangles``: ``(A^3)(a, a)`` for every account with a value above 0."""
-    pairs = edge_multiplicities(edges)
+    pairs = materialize(edge_multiplicities(edges), "edge_pairs")
     loops, mutual = _loops_and_mutuals(pairs)
     cubes = loops.select(F.col("u").alias("a"), (F.col("l") ** 3).cast("long").alias("t"))
     # a->a->c->a and a->c->a->a: twice A(a,a) * w(a,c) at the looped vertex a.
@@ -166,7 +171,7 @@ def closed_two_hop_paths(edges: DataFrame) -> DataFrame:
     three rotations, each as many times as the product of its three
     multiplicities.  The row count is ``trace(A^3)``.
     """
-    pairs = edge_multiplicities(edges)
+    pairs = materialize(edge_multiplicities(edges), "edge_pairs")
     loops, mutual = _loops_and_mutuals(pairs)
     tri = _three_vertex_triangles(pairs)
 
