@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flockgraph.config import new_work_dir
 from flockgraph.sources import edge_lines, ingest
@@ -80,9 +79,10 @@ def ingest_edge_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     second and adds nothing.  The result is the stored table.
     """
     lines = read_follow_lines(spark, tables_dir)
-    files = sorted(r["file"] for r in lines.select("file").distinct().collect())
+    files = lines.select("file").distinct()
+    first_half = files.orderBy("file").limit(files.count() // 2)
     root = new_work_dir(spark, "ingest_edge_files")
-    ingest.ingest_lines(spark, ingest.offered_files(lines, files[: len(files) // 2]), root)
+    ingest.ingest_lines(spark, lines.join(first_half, "file", "left_semi"), root)
     ingest.ingest_lines(spark, lines, root)
     ingest.ingest_lines(spark, lines, root)
     return ingest.stored_edges(spark, root)
