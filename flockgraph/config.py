@@ -1,7 +1,7 @@
 """Session settings and shared storage locations.
 
-Iterative operators cut their lineage with reliable checkpoints, and jobs that
-write intermediate files put them in a fresh folder under the cluster's shared
+Iterative operators cut their lineage by writing their state, and jobs write
+their intermediate files, into fresh folders under the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``).  Nothing here ever points at a
 machine-local temporary folder: the location always comes from the session.
 """
@@ -30,9 +30,28 @@ RECOMMENDED_CONF = {
 }
 
 
-def recommended_conf() -> dict[str, str]:
-    """The session settings the operators assume, as a fresh dict."""
-    return dict(RECOMMENDED_CONF)
+#: Target bytes of one task's input and of one shuffle partition.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def recommended_conf(input_bytes: int | None = None, cores: int | None = None) -> dict[str, str]:
+    """The session settings the operators assume, as a fresh dict.
+
+    With the size of the largest input (``input_bytes``) and the total number
+    of executor cores, it also sizes partitions: scans split files into
+    256 MB tasks, and the initial shuffle width gives each partition about
+    256 MB of the input (at least two per core), which adaptive execution
+    then coalesces for the smaller shuffles that follow aggregations.  For
+    100 TB of follow records on 8,000 cores that is about 400,000 partitions.
+    """
+    conf = dict(RECOMMENDED_CONF)
+    conf["spark.sql.files.maxPartitionBytes"] = str(TARGET_PARTITION_BYTES)
+    conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(TARGET_PARTITION_BYTES // 2)
+    if input_bytes is not None:
+        by_size = -(-int(input_bytes) // TARGET_PARTITION_BYTES)
+        by_cores = 2 * int(cores) if cores else 1
+        conf["spark.sql.shuffle.partitions"] = str(max(by_size, by_cores, 1))
+    return conf
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -52,17 +71,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into ``spark.checkpoint.dir``.
-
-    ``DataFrame.checkpoint`` writes under the SparkContext's checkpoint folder;
-    when only the session setting is present the context is pointed at it.
-    """
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    return spark.sparkContext.getCheckpointDir()
-
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for one run of a job, on shared storage.
 

@@ -66,3 +66,12 @@ def test_edges_paths_and_centres(spark, scratch_dir):
 def test_chain_graph_shape(spark):
     rows = spark_rows(ranking.chain_graph(spark, 3))
     assert sorted(rows) == [(1, 2), (2, 3), (3, 0), (4, 5), (5, 6), (6, 0), (7, 8), (8, 9), (9, 0)]
+
+
+def test_recommended_conf_sizes_partitions():
+    from flockgraph.config import recommended_conf
+
+    conf = recommended_conf(input_bytes=100 * 2 ** 40, cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert int(recommended_conf(input_bytes=10, cores=8)["spark.sql.shuffle.partitions"]) == 16
