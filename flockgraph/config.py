@@ -21,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hub's join partition even when that costs an extra shuffle
+    # downstream: one straggler task is worse than one more exchange.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Calendar buckets are computed from epoch micros, so results do not depend
     # on it, but UTC keeps printed timestamps unambiguous.
     "spark.sql.session.timeZone": "UTC",
