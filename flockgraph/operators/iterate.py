@@ -15,7 +15,9 @@ it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from flockgraph.config import new_work_dir
 
@@ -28,6 +30,16 @@ def materialize_at(df: DataFrame, name: str = "state") -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def materialize_observed(df: DataFrame, metrics: list[Column],
+                         name: str = "state") -> tuple[DataFrame, str, dict]:
+    """Like ``materialize_at``, and also returns aggregate ``metrics`` of the
+    rows, gathered by the same write job (``DataFrame.observe``) instead of a
+    second pass."""
+    obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    saved, path = materialize_at(df.observe(obs, *metrics), name)
+    return saved, path, obs.get
+
+
 def materialize(df: DataFrame, name: str = "state") -> DataFrame:
     """``df`` computed once and saved to shared storage."""
     return materialize_at(df, name)[0]
