@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flockgraph.operators import triangles
 from flockgraph.operators.degrees import follower_counts, vertices
-from flockgraph.operators.iterate import materialize
+from flockgraph.operators.iterate import materialize, materialize_observed
 
 #: Relative standard error of the per-account distinct-follower sketch.  At
 #: 1% a 5% error is five standard errors away; small counts are counted
@@ -151,8 +151,10 @@ def approx_pagerank(edges: DataFrame, damping: float = 0.85, walks_per_vertex: i
         moving = walkers.where(go).join(ranges, "pos")
         drawn = moving.select("walk", (F.col("start") + F.floor(F.rand(seed * 7_919 + step)
                                                                 * F.col("outdeg")).cast("long")).alias("g"))
-        walkers = materialize(drawn.join(idx, "g").select(F.col("dst").alias("pos"), "walk"))
-        if walkers.isEmpty():
+        walkers, _, alive = materialize_observed(
+            drawn.join(idx, "g").select(F.col("dst").alias("pos"), "walk"),
+            [F.count(F.lit(1)).alias("n")], "walkers")
+        if not alive["n"]:
             break
         visits.append(walkers.groupBy("pos").agg(F.count(F.lit(1)).alias("v")))
     allv = visits[0]
