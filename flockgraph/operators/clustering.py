@@ -78,21 +78,20 @@ class Round:
         return float(sum(self.sse))
 
 
-def run_round(points: DataFrame, centers: list[float], number: int) -> Round:
-    """Assigns, moves the centres and measures the SSE about the new centres.
+def _sums(x: Column, w: Column) -> list[Column]:
+    """Exact per-cluster sums: ``n = sum(w)``, ``s1 = sum(w x)``, ``s2 = sum(w x^2)``."""
+    wd = w.cast("decimal(38,0)")
+    xd = x.cast("decimal(38,0)")
+    return [F.sum(wd).alias("n"), F.sum(xd * wd).alias("s1"), F.sum(xd * xd * wd).alias("s2")]
+
 
-    One aggregate per round: per cluster the exact sums ``n = sum(w)``,
-    ``s1 = sum(w x)`` and ``s2 = sum(w x^2)`` (as 38-digit decimals), from
-    which the new centre ``s1 / n`` and the error about it,
-    ``(s2 n - s1^2) / n``, are computed exactly on the driver for k clusters.
+def _round_from_sums(centers: list[float], stats: dict, number: int) -> Round:
+    """Moves the centres and measures the SSE about them from exact sums.
+
+    ``stats`` maps a cluster index to a row with ``n, s1, s2``; the new centre
+    is ``s1 / n`` and the error about it ``(s2 n - s1^2) / n``, both computed
+    exactly for k clusters on the driver.
     """
-    x = F.col("followers")
-    w = F.col("users").cast("decimal(38,0)")
-    xd = x.cast("decimal(38,0)")
-    labelled = points.withColumn("cluster", nearest_center(x.cast("double"), centers))
-    stats = {r["cluster"]: r for r in labelled.groupBy("cluster")
-             .agg(F.sum(w).alias("n"), F.sum(xd * w).alias("s1"),
-                  F.sum(xd * xd * w).alias("s2")).collect()}
     new_centers, sizes, sse = [], [], []
     for i, c in enumerate(centers):
         r = stats.get(i)
@@ -109,6 +108,16 @@ def run_round(points: DataFrame, centers: list[float], number: int) -> Round:
     return Round(number, new_centers, sizes, sse)
 
 
+def run_round(points: DataFrame, centers: list[float], number: int) -> Round:
+    """Assigns, moves the centres and measures the SSE about the new centres,
+    in one aggregate of exact per-cluster sums."""
+    x = F.col("followers")
+    labelled = points.withColumn("cluster", nearest_center(x.cast("double"), centers))
+    stats = {r["cluster"]: r for r in labelled.groupBy("cluster")
+             .agg(*_sums(x, F.col("users"))).collect()}
+    return _round_from_sums(centers, stats, number)
+
+
 @dataclass
 class KMeansRun:
     rounds: list[Round] = field(default_factory=list)
@@ -147,6 +156,44 @@ def kmeans(points: DataFrame, seeds: list[float], max_iter: int = 10,
     return run
 
 
+def kmeans_many(points: DataFrame, seed_sets: dict[str, list[float]],
+                max_iter: int = 10) -> dict[str, KMeansRun]:
+    """Runs k-means from several seed sets in lockstep.
+
+    Every round assigns each point once per still-running set (an ``explode``
+    of per-set labels over the small weighted-point table) and computes all
+    sets' sums in one aggregate keyed by ``(set, cluster)``.  Each set stops
+    by the same rule as ``kmeans``.  Sets without seeds are skipped.
+    """
+    active = {name: list(seeds) for name, seeds in seed_sets.items() if seeds}
+    runs = {name: KMeansRun() for name in active}
+    prev: dict[str, int | None] = {name: None for name in active}
+    x = F.col("followers")
+    number = 0
+    while active and number < max_iter:
+        number += 1
+        names = sorted(active)
+        labels = F.array(*[F.struct(F.lit(i).alias("s"),
+                                    nearest_center(x.cast("double"), active[name]).alias("cluster"))
+                           for i, name in enumerate(names)])
+        labelled = points.select("followers", "users", F.explode(labels).alias("o"))
+        rows = (labelled.groupBy(F.col("o.s").alias("s"), F.col("o.cluster").alias("cluster"))
+                .agg(*_sums(x, F.col("users"))).collect())
+        by_set: dict[int, dict] = {}
+        for r in rows:
+            by_set.setdefault(r["s"], {})[r["cluster"]] = r
+        for i, name in enumerate(names):
+            rnd = _round_from_sums(active[name], by_set.get(i, {}), number)
+            runs[name].rounds.append(rnd)
+            floor_sse = math.floor(rnd.total_sse)
+            if prev[name] is not None and floor_sse == prev[name]:
+                del active[name]
+                continue
+            prev[name] = floor_sse
+            active[name] = rnd.centers
+    return runs
+
+
 def final_table(spark: SparkSession, rnd: Round) -> DataFrame:
     """``cluster, center, size, sse`` of a round."""
     rows = [(i, rnd.centers[i], rnd.sizes[i], rnd.sse[i]) for i in range(len(rnd.centers))]

@@ -124,12 +124,11 @@ def kmeans_all_seed_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     centers = read_initial_centers(spark, tables_dir)
     names = sorted(r[0] for r in centers.select("set_name").distinct().collect())
     points = clustering.weighted_points(_counts(spark, tables_dir))
+    seed_sets = {name: clustering.seeds_from_set(centers, name) for name in names}
+    runs = clustering.kmeans_many(points, seed_sets)
     rows = []
-    for name in names:
-        seeds = clustering.seeds_from_set(centers, name)
-        if not seeds:
-            continue
-        final = clustering.kmeans(points, seeds).final
+    for name in sorted(runs):
+        final = runs[name].final
         for i, c in enumerate(final.centers):
             rows.append((name, i, c, final.sizes[i], final.sse[i], final.total_sse))
     return spark.createDataFrame(

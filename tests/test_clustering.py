@@ -105,3 +105,21 @@ def test_reports_run(spark, small_dir):
     assert members.count() == cr._counts(spark, small_dir).count()
     rnd = cr.kmeans_random_start(spark, small_dir).collect()
     assert sum(r["size"] for r in rnd) == cr._counts(spark, small_dir).count()
+
+
+def test_lockstep_runs_match_single_runs(spark, small_dir):
+    from flockgraph.sources.tables import read_initial_centers
+
+    points = clustering.weighted_points(cr._counts(spark, small_dir))
+    centers = read_initial_centers(spark, small_dir)
+    names = sorted(r[0] for r in centers.select("set_name").distinct().collect())
+    sets = {n: clustering.seeds_from_set(centers, n) for n in names}
+    together = clustering.kmeans_many(points, sets)
+    for name, seeds in sets.items():
+        if not seeds:
+            assert name not in together
+            continue
+        alone = clustering.kmeans(points, seeds)
+        assert [r.number for r in together[name].rounds] == [r.number for r in alone.rounds]
+        assert together[name].final.centers == alone.final.centers
+        assert together[name].final.sse == alone.final.sse
