@@ -21,7 +21,7 @@ Three strategies compute the same number:
   highest-ranked vertex of all its triangles, so it never fans out wedges;
   the number of wedges is O(m^1.5) instead of the sum of in-degree times
   out-degree.
-* ``"shuffle"``: the reduce-side join of the classic job -- all two-hop
+* ``"shuffle"``: a reduce-side join -- all two-hop
   paths joined to the closing edge, both sides shuffled.
 * ``"broadcast"``: the map-side join -- the collapsed edge table is
   broadcast and probed twice per streamed edge, with no shuffle of the large

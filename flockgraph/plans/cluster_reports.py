@@ -12,10 +12,10 @@ from flockgraph.operators import clustering, degrees
 from flockgraph.sources.tables import read_edges, read_initial_centers, read_users
 from flockgraph.sources.text_io import write_centers
 
-#: The hand-picked seeds of the original job, read off a profile of the
+#: Hand-picked seeds, read off a profile of the
 #: follower counts (upper quartile 1, mean about 13, standard deviation about
 #: 540, maximum about 560,000).
-REFERENCE_SEEDS = (1.0, 10.0, 500.0, 500000.0)
+HAND_PICKED_SEEDS = (1.0, 10.0, 500.0, 500000.0)
 
 DEFAULT_SET = "profile"
 
@@ -99,10 +99,10 @@ def cluster_sse(spark: SparkSession, tables_dir: str, set_name: str = DEFAULT_SE
     return upd.select("cluster", "sse", F.lit(float(total)).alias("total_sse"))
 
 
-def kmeans_reference_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """K-means from the original hand-picked seeds 1, 10, 500 and 500000."""
+def kmeans_hand_picked_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means from the hand-picked seeds 1, 10, 500 and 500000."""
     points = clustering.weighted_points(_counts(spark, tables_dir))
-    run = clustering.kmeans(points, list(REFERENCE_SEEDS))
+    run = clustering.kmeans(points, list(HAND_PICKED_SEEDS))
     return clustering.final_table(spark, run.final)
 
 
@@ -136,9 +136,9 @@ def kmeans_all_seed_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every followed account with its final cluster (reference seeds) and handle."""
+    """Every followed account with its final cluster (hand-picked seeds) and handle."""
     counts = _counts(spark, tables_dir)
-    final = clustering.kmeans(clustering.weighted_points(counts), list(REFERENCE_SEEDS)).final
+    final = clustering.kmeans(clustering.weighted_points(counts), list(HAND_PICKED_SEEDS)).final
     members = clustering.assign_clusters(counts, list(enumerate(final.centers)))
     return (degrees.attach_handles(members, read_users(spark, tables_dir))
             .select("user_id", "followers", "cluster", "center", "handle"))

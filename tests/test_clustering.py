@@ -1,4 +1,4 @@
-"""K-means: hand cases, a pure-Python reference and DuckDB."""
+"""K-means: hand cases, a pure-Python version and DuckDB."""
 
 from __future__ import annotations
 
@@ -49,11 +49,11 @@ def test_hand_cases(spark, values, seeds, centers, sizes, sse_by_round):
     assert [r.total_sse for r in run.rounds] == pytest.approx(sse_by_round)
 
 
-def test_matches_python_reference_on_tables(spark, small_dir):
+def test_matches_pure_python_on_tables(spark, small_dir):
     counts = cr._counts(spark, small_dir)
     values = [r["followers"] for r in counts.collect()]
-    want = python_kmeans(values, list(cr.REFERENCE_SEEDS))
-    got = clustering.kmeans(clustering.weighted_points(counts), list(cr.REFERENCE_SEEDS))
+    want = python_kmeans(values, list(cr.HAND_PICKED_SEEDS))
+    got = clustering.kmeans(clustering.weighted_points(counts), list(cr.HAND_PICKED_SEEDS))
     assert len(got.rounds) == len(want)
     for g, (c, n, e) in zip(got.rounds, want):
         assert g.centers == pytest.approx(c, rel=1e-12)
@@ -63,8 +63,8 @@ def test_matches_python_reference_on_tables(spark, small_dir):
 
 def test_restart_gives_same_result(spark, small_dir):
     points = clustering.weighted_points(cr._counts(spark, small_dir))
-    full = clustering.kmeans(points, list(cr.REFERENCE_SEEDS))
-    first = clustering.kmeans(points, list(cr.REFERENCE_SEEDS), max_iter=2)
+    full = clustering.kmeans(points, list(cr.HAND_PICKED_SEEDS))
+    first = clustering.kmeans(points, list(cr.HAND_PICKED_SEEDS), max_iter=2)
     saved = first.rounds[-1]
     resumed = clustering.kmeans(points, saved.centers, start_round=2,
                                 previous_floor_sse=math.floor(saved.total_sse))
