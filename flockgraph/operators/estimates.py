@@ -136,7 +136,7 @@ def approx_pagerank(edges: DataFrame, damping: float = 0.85, walks_per_vertex: i
     its share of all visits.  A step is two equi-joins on unique keys -- the
     walker's position against the out-edge ranges, then the drawn global
     edge index -- so a hub never concentrates a join, and walkers are
-    checkpointed each step so their random draws are fixed.
+    written to shared storage each step so their random draws are fixed.
     """
     idx = _indexed_out_edges(edges)
     ranges = materialize(idx.groupBy(F.col("src").alias("pos"))
