@@ -48,6 +48,11 @@ def edge_multiplicities(edges: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("m")))
 
 
+def vertex_ids(edges: DataFrame) -> DataFrame:
+    """``id``: distinct ids at either end of an edge."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+
+
 def two_hop_paths(edges: DataFrame) -> DataFrame:
     """``src, mid, dst``: one row per ordered pair of rows ``a->b, b->c``.
 
@@ -197,6 +202,47 @@ def closed_two_hop_paths(edges: DataFrame) -> DataFrame:
             .select("src", "mid", "dst"))
 
 
+def trace_a3_by_max_vertex(edges: DataFrame) -> DataFrame:
+    """``top, t``: ``trace(A^3)`` split by the largest vertex id of each closed walk.
+
+    A closed walk survives trimming at ``max_id`` exactly when its largest
+    vertex is below ``max_id``, so summing ``t`` over ``top < max_id`` gives
+    the trace of the trimmed graph for any threshold.
+    """
+    pairs = materialize(edge_multiplicities(edges), "edge_pairs")
+    loops, mutual = _loops_and_mutuals(pairs)
+    cubes = loops.select(F.col("u").alias("top"), (F.col("l") * F.col("l") * F.col("l")).alias("t"))
+    loop_pairs = (mutual.join(loops, "u")
+                  .select(F.greatest("u", "v").alias("top"), (F.lit(3) * F.col("l") * F.col("w")).alias("t")))
+    tri = _three_vertex_triangles(pairs).select(
+        F.greatest("x", "y", "z").alias("top"), (F.lit(3) * (F.col("c1") + F.col("c2"))).alias("t"))
+    return (cubes.unionByName(loop_pairs).unionByName(tri)
+            .groupBy("top").agg(F.sum("t").cast("long").alias("t")))
+
+
+def triangle_counts_by_threshold(edges: DataFrame, thresholds: list[int]) -> DataFrame:
+    """``max_id, triangles`` for each id threshold, from one triangle computation.
+
+    Each closed walk is attributed to its largest vertex id; the walk counts
+    below every threshold greater than that id.  With k thresholds, each
+    walk's bucket (the number of thresholds at or below its top id) is a sum
+    of k literal comparisons, the trace is summed per bucket in one
+    aggregate, and the k bucket totals are accumulated on the driver.
+    """
+    cuts = sorted({int(t) for t in thresholds})
+    spark = edges.sparkSession
+    if not cuts:
+        return spark.createDataFrame([], "max_id bigint, triangles bigint")
+    by_top = trace_a3_by_max_vertex(edges)
+    bucket = sum((F.when(F.col("top") >= F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
+    totals = dict(by_top.groupBy(bucket.alias("b")).agg(F.sum("t").alias("t")).collect())
+    rows, running = [], 0
+    for j, cut in enumerate(cuts):
+        running += int(totals.get(j, 0) or 0)
+        rows.append((cut, running // 3))
+    return spark.createDataFrame(rows, "max_id bigint, triangles bigint")
+
+
 # --------------------------------------------------------------------------
 # Join-based strategies
 

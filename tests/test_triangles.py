@@ -99,3 +99,17 @@ def test_matches_sql(spark, odd_dir, query, sql):
 def test_strategies_agree_on_tables(spark, small_dir, strategy):
     got = tr.triangle_count(spark, small_dir, strategy=strategy)
     assert_same_rows(got, tr.TRIANGLE_COUNT_SQL, small_dir)
+
+
+def test_counts_by_threshold_match_trimmed_counts(spark, small_dir):
+    from flockgraph.sources.tables import read_edges
+
+    edges = read_edges(spark, small_dir)
+    cuts = [4, 50, 1000, 2 ** 62]
+    got = dict(spark_rows(triangles.triangle_counts_by_threshold(edges, cuts)))
+    for cut in cuts:
+        assert got[cut] == triangles.count_triangles(edges, max_id=cut).first()[0]
+    rows = sorted((r["max_id"], r["triangles"])
+                  for r in tr.triangle_count_by_id_threshold(spark, small_dir).collect())
+    assert rows[-1][1] == triangles.count_triangles(edges).first()[0]
+    assert [t for _, t in rows] == sorted(t for _, t in rows)
