@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockgraph.functions.calendar import utc_month
+from flockgraph.sources.ledger import commit_run, committed_runs
 
 _SNAPSHOT_STATE = ["src", "dst", "records", "first_followed_at", "last_seen_at", "latest"]
 
@@ -27,13 +28,20 @@ def _pair_state(follows: DataFrame) -> DataFrame:
                  F.max(latest).alias("latest")))
 
 
-def merge_snapshot_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merges a batch of follow records into the stored per-pair state."""
-    fresh = _pair_state(batch)
+def merge_snapshot_state(state: DataFrame | None, batch: DataFrame | None,
+                         fresh: DataFrame | None = None) -> DataFrame:
+    """Merges a batch of follow records (or its already-computed per-pair
+    state, ``fresh``) into the stored per-pair state."""
+    if fresh is None:
+        fresh = _pair_state(batch)
     if state is None:
         return fresh
-    both = state.select(*_SNAPSHOT_STATE).unionByName(fresh)
-    return (both.groupBy("src", "dst")
+    return _combine(state.select(*_SNAPSHOT_STATE).unionByName(fresh))
+
+
+def _combine(states: DataFrame) -> DataFrame:
+    """One aggregate that merges any number of per-pair state rows."""
+    return (states.groupBy("src", "dst")
             .agg(F.sum("records").alias("records"),
                  F.min("first_followed_at").alias("first_followed_at"),
                  F.max("last_seen_at").alias("last_seen_at"),
@@ -48,6 +56,37 @@ def snapshot_view(state: DataFrame) -> DataFrame:
                         F.col("latest.weight").alias("weight"))
 
 
+class SnapshotStore:
+    """A persistent per-pair snapshot kept as committed batch partials.
+
+    ``merge_batch`` writes only the batch's own per-pair state, under its
+    batch key (overwriting an earlier attempt of the same batch), then
+    commits it; merging a batch therefore costs the batch, not the table.
+    ``state`` merges every committed partial in one aggregate.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _part(self, key: str) -> str:
+        return f"{self.root}/parts/batch={key}"
+
+    def merge_batch(self, batch: DataFrame, key: str) -> None:
+        spark = batch.sparkSession
+        _pair_state(batch).write.mode("overwrite").parquet(self._part(key))
+        commit_run(spark, self.root, key)
+
+    def state(self, spark) -> DataFrame | None:
+        keys = committed_runs(spark, self.root)
+        if not keys:
+            return None
+        parts = [spark.read.parquet(self._part(k)).select(*_SNAPSHOT_STATE) for k in keys]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return _combine(union)
+
+
 def follow_edge_snapshot(follows: DataFrame) -> DataFrame:
     """One row per distinct ``(src, dst)``, collapsing repeats and re-follows."""
     return snapshot_view(merge_snapshot_state(None, follows))

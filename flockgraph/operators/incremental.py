@@ -1,10 +1,12 @@
 """A stored follower-count table maintained by idempotent batch merges.
 
 Follow records arrive in batches keyed by the UTC date they reached the store.
-Each merge run adds the batches that no earlier committed run merged, writes
-the full merged table together with the updated set of merged batch keys as
-one new version, and commits it.  Readers use the latest committed version,
-so a repeated batch is a no-op and a run that stops part way changes nothing.
+A merge run takes the offered batches that no committed run has merged yet,
+writes their follower counts as one delta (``counts/run=<id>``) together with
+their batch keys (``batches/run=<id>``), then commits the run.  A run's cost
+is that of its own batches, never of the whole table.  The table is the sum
+of the committed deltas per account; a repeated batch is skipped because its
+key is already recorded, and a run that stops before committing is ignored.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockgraph.functions.calendar import utc_date
-from flockgraph.sources.ledger import commit_run, committed_runs, new_run_id
+from flockgraph.sources.ledger import commit_run, committed_runs, new_run_id, run_paths
 
 _COUNT_SCHEMA = "user_id bigint, followers bigint, last_seen_at timestamp"
 _BATCH_SCHEMA = "batch date"
@@ -24,20 +26,24 @@ def arrival_batches(follows: DataFrame) -> DataFrame:
     return follows.select("dst", "seen_at", utc_date("seen_at").alias("batch"))
 
 
-def current_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed table: ``user_id, followers, last_seen_at``."""
+def _committed(spark: SparkSession, root: str, kind: str, schema: str) -> DataFrame:
     runs = committed_runs(spark, root)
     if not runs:
-        return spark.createDataFrame([], _COUNT_SCHEMA)
-    return spark.read.schema(_COUNT_SCHEMA).parquet(f"{root}/counts/run={runs[-1]}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*run_paths(root, kind, runs))
+
+
+def current_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The table: ``user_id, followers, last_seen_at`` over every committed run."""
+    deltas = _committed(spark, root, "counts", _COUNT_SCHEMA)
+    return (deltas.groupBy("user_id")
+            .agg(F.sum("followers").cast("long").alias("followers"),
+                 F.max("last_seen_at").alias("last_seen_at")))
 
 
 def merged_batches(spark: SparkSession, root: str) -> DataFrame:
-    """``batch``: the keys of every batch merged into the latest version."""
-    runs = committed_runs(spark, root)
-    if not runs:
-        return spark.createDataFrame([], _BATCH_SCHEMA)
-    return spark.read.schema(_BATCH_SCHEMA).parquet(f"{root}/batches/run={runs[-1]}")
+    """``batch``: the keys of every batch merged by a committed run."""
+    return _committed(spark, root, "batches", _BATCH_SCHEMA)
 
 
 def merge_arrivals(spark: SparkSession, arrivals: DataFrame, root: str) -> bool:
@@ -46,8 +52,7 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, root: str) -> bool:
     ``arrivals`` has ``dst, seen_at, batch`` (see ``arrival_batches``).
     Returns ``False`` when every offered batch was merged before.
     """
-    done = merged_batches(spark, root)
-    fresh = arrivals.join(done, "batch", "left_anti")
+    fresh = arrivals.join(merged_batches(spark, root), "batch", "left_anti")
     new_keys = fresh.select("batch").distinct().persist()
     try:
         if new_keys.isEmpty():
@@ -55,13 +60,9 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, root: str) -> bool:
         delta = (fresh.groupBy(F.col("dst").alias("user_id"))
                  .agg(F.count(F.lit(1)).alias("followers"),
                       F.max("seen_at").alias("last_seen_at")))
-        merged = (current_counts(spark, root).unionByName(delta)
-                  .groupBy("user_id")
-                  .agg(F.sum("followers").cast("long").alias("followers"),
-                       F.max("last_seen_at").alias("last_seen_at")))
         run_id = new_run_id()
-        merged.write.parquet(f"{root}/counts/run={run_id}")
-        done.unionByName(new_keys).distinct().write.parquet(f"{root}/batches/run={run_id}")
+        delta.write.parquet(f"{root}/counts/run={run_id}")
+        new_keys.write.parquet(f"{root}/batches/run={run_id}")
         commit_run(spark, root, run_id)
         return True
     finally:

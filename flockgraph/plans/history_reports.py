@@ -38,19 +38,18 @@ FROM follows GROUP BY src, dst
 def follow_edge_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per follower-followed pair, merged batch by batch.
 
-    The follow records are merged into a persistent per-pair table in batches
-    by arrival year, each merge writing a new version of the table; merges
-    are associative, so the result equals a single pass over all rows.
+    The follow records are merged into a persistent per-pair store in batches
+    by arrival year; each merge writes only that batch's per-pair state, and
+    the snapshot merges the committed batches in one aggregate.  Merges are
+    associative, so the result equals a single pass over all rows.
     """
     follows = read_follows(spark, tables_dir)
     year = F.year(F.col("seen_at"))
     years = sorted(r[0] for r in follows.select(year).distinct().collect())
-    out = new_work_dir(spark, "follow_edge_snapshot")
-    state = None
-    for i, y in enumerate(years):
-        merged = history.merge_snapshot_state(state, follows.where(year == F.lit(y)))
-        merged.write.parquet(f"{out}/v{i:05d}")
-        state = spark.read.parquet(f"{out}/v{i:05d}")
+    store = history.SnapshotStore(new_work_dir(spark, "follow_edge_snapshot"))
+    for y in years:
+        store.merge_batch(follows.where(year == F.lit(y)), f"{y:04d}")
+    state = store.state(spark)
     if state is None:
         return history.follow_edge_snapshot(follows)
     return history.snapshot_view(state)
