@@ -28,10 +28,26 @@ ACCOUNT_SKETCH_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_followers(edges: DataFrame, rsd: float = DISTINCT_FOLLOWERS_RSD) -> DataFrame:
-    """``user_id, distinct_followers``: estimated distinct followers per account."""
-    return (edges.groupBy(F.col("dst").alias("user_id"))
-            .agg(F.approx_count_distinct("src", rsd).cast("double").alias("distinct_followers")))
+def approx_distinct_followers(edges: DataFrame, method: str = "pairs",
+                              rsd: float = DISTINCT_FOLLOWERS_RSD) -> DataFrame:
+    """``user_id, distinct_followers``: distinct followers per followed account.
+
+    ``method="pairs"`` (the default) counts exactly, and is also the cheaper
+    plan at scale: pairs are deduplicated by a partial aggregate keyed by the
+    pair (no hot key), then counted per account with partial aggregation, so
+    a hub costs one partial row per task.  ``method="sketch"`` keeps one
+    HyperLogLog++ buffer per account instead; Spark's buffer is dense (about
+    13 KB at 1% error), which pays only when most accounts have thousands of
+    distinct followers.
+    """
+    if method == "sketch":
+        return (edges.groupBy(F.col("dst").alias("user_id"))
+                .agg(F.approx_count_distinct("src", rsd).cast("double").alias("distinct_followers")))
+    if method != "pairs":
+        raise ValueError(f"unknown method {method!r}")
+    pairs = edges.select("src", "dst").distinct()
+    return (pairs.groupBy(F.col("dst").alias("user_id"))
+            .agg(F.count(F.lit(1)).cast("double").alias("distinct_followers")))
 
 
 def approx_distinct_accounts(edges: DataFrame, lg_k: int = ACCOUNT_SKETCH_LG_K) -> DataFrame:

@@ -70,3 +70,14 @@ def test_random_walk_pagerank_tracks_power_iteration(spark, small_dir):
     top = [r.id for r in exact_ranks.orderBy("rank", ascending=False).limit(5).collect()]
     best = sorted(est, key=est.get, reverse=True)[:20]
     assert top[0] in best
+
+
+def test_distinct_followers_sketch_method(spark, small_dir, exact):
+    from flockgraph.operators import estimates
+    from flockgraph.sources.tables import read_edges
+
+    want = dict(exact.execute("SELECT dst, count(DISTINCT src) FROM follows GROUP BY dst").fetchall())
+    got = {r[0]: r[1] for r in estimates.approx_distinct_followers(
+        read_edges(spark, small_dir), method="sketch").collect()}
+    for k, v in want.items():
+        assert abs(got[k] - v) <= (5 if v < 100 else 0.05 * v)
