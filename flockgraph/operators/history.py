@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockgraph.functions.calendar import utc_month
-from flockgraph.sources.ledger import commit_run, committed_runs
+from flockgraph.sources.ledger import (
+    commit_run,
+    latest_compaction,
+    live_runs,
+    new_run_id,
+    write_manifest,
+)
 
 _SNAPSHOT_STATE = ["src", "dst", "records", "first_followed_at", "last_seen_at", "latest"]
 
@@ -62,7 +68,8 @@ class SnapshotStore:
     ``merge_batch`` writes only the batch's own per-pair state, under its
     batch key (overwriting an earlier attempt of the same batch), then
     commits it; merging a batch therefore costs the batch, not the table.
-    ``state`` merges every committed partial in one aggregate.
+    ``state`` merges the committed partials in one aggregate, and ``compact``
+    folds them into one compacted state so that reads stay cheap.
     """
 
     def __init__(self, root: str):
@@ -77,15 +84,34 @@ class SnapshotStore:
         commit_run(spark, self.root, key)
 
     def state(self, spark) -> DataFrame | None:
-        keys = committed_runs(spark, self.root)
-        if not keys:
+        """The merged per-pair state of every committed batch."""
+        compaction, keys = live_runs(spark, self.root)
+        paths = [self._part(k) for k in keys]
+        if compaction is not None:
+            paths.append(f"{self.root}/compacted/{compaction}")
+        if not paths:
             return None
-        parts = [spark.read.parquet(self._part(k)).select(*_SNAPSHOT_STATE) for k in keys]
+        parts = [spark.read.parquet(p).select(*_SNAPSHOT_STATE) for p in paths]
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
         return _combine(union)
 
+    def compact(self, spark) -> None:
+        """Folds every committed batch into one compacted state.
+
+        The merged state is written first, then a manifest naming the batches
+        it replaces; readers switch to it only once the manifest exists.
+        """
+        compaction, keys = live_runs(spark, self.root)
+        state = self.state(spark)
+        if state is None or (compaction is not None and not keys):
+            return
+        _, covered = latest_compaction(spark, self.root)
+        name = new_run_id()
+        state.write.parquet(f"{self.root}/compacted/{name}")
+        write_manifest(spark, self.root, name, sorted(set(keys) | covered))
+
 
 def follow_edge_snapshot(follows: DataFrame) -> DataFrame:
     """One row per distinct ``(src, dst)``, collapsing repeats and re-follows."""

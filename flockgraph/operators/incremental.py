@@ -7,6 +7,7 @@ their batch keys (``batches/run=<id>``), then commits the run.  A run's cost
 is that of its own batches, never of the whole table.  The table is the sum
 of the committed deltas per account; a repeated batch is skipped because its
 key is already recorded, and a run that stops before committing is ignored.
+``compact`` folds the deltas into one table so that reads stay cheap.
 """
 
 from __future__ import annotations
@@ -15,7 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockgraph.functions.calendar import utc_date
-from flockgraph.sources.ledger import commit_run, committed_runs, new_run_id, run_paths
+from flockgraph.sources.ledger import (
+    commit_run,
+    committed_runs,
+    latest_compaction,
+    live_runs,
+    new_run_id,
+    run_paths,
+    write_manifest,
+)
 
 _COUNT_SCHEMA = "user_id bigint, followers bigint, last_seen_at timestamp"
 _BATCH_SCHEMA = "batch date"
@@ -35,12 +44,34 @@ def _committed(spark: SparkSession, root: str, kind: str, schema: str) -> DataFr
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """The table: ``user_id, followers, last_seen_at`` over every committed run."""
-    deltas = _committed(spark, root, "counts", _COUNT_SCHEMA)
+    compaction, runs = live_runs(spark, root)
+    paths = run_paths(root, "counts", runs)
+    if compaction is not None:
+        paths.append(f"{root}/compacted/{compaction}")
+    if not paths:
+        return spark.createDataFrame([], _COUNT_SCHEMA)
+    deltas = spark.read.schema(_COUNT_SCHEMA).parquet(*paths)
     return (deltas.groupBy("user_id")
             .agg(F.sum("followers").cast("long").alias("followers"),
                  F.max("last_seen_at").alias("last_seen_at")))
 
 
+def compact(spark: SparkSession, root: str) -> None:
+    """Folds the committed count deltas into one table.
+
+    The merged counts are written first, then a manifest naming the runs they
+    replace; readers switch over only once the manifest exists.  The record
+    of merged batch keys is kept as it is.
+    """
+    _, runs = live_runs(spark, root)
+    if not runs:
+        return
+    _, covered = latest_compaction(spark, root)
+    name = new_run_id()
+    current_counts(spark, root).write.parquet(f"{root}/compacted/{name}")
+    write_manifest(spark, root, name, sorted(set(runs) | covered))
+
+
 def merged_batches(spark: SparkSession, root: str) -> DataFrame:
     """``batch``: the keys of every batch merged by a committed run."""
     return _committed(spark, root, "batches", _BATCH_SCHEMA)

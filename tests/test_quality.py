@@ -76,3 +76,25 @@ def test_incremental_counts_repeat_batch_is_noop(spark, scratch_dir):
     assert not incremental.merge_arrivals(spark, arrivals, root)
     assert sorted((r[0], r[1]) for r in incremental.current_counts(spark, root).collect()) == \
         [(1, 1), (2, 5)]
+    incremental.compact(spark, root)
+    assert not incremental.merge_arrivals(spark, arrivals, root)
+    more = incremental.arrival_batches(spark.createDataFrame([(3, 2, 1, T, T + dt.timedelta(days=9))], SCHEMA))
+    assert incremental.merge_arrivals(spark, more, root)
+    assert sorted((r[0], r[1]) for r in incremental.current_counts(spark, root).collect()) == \
+        [(1, 1), (2, 6)]
+
+
+def test_snapshot_compaction_keeps_the_same_state(spark, scratch_dir):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    want = spark_rows(history.follow_edge_snapshot(df))
+    store = history.SnapshotStore(scratch_dir + "/snap")
+    for i, row in enumerate(ROWS[:3]):
+        store.merge_batch(spark.createDataFrame([row], SCHEMA), f"b{i}")
+    store.compact(spark)
+    for i, row in enumerate(ROWS[3:], start=3):
+        store.merge_batch(spark.createDataFrame([row], SCHEMA), f"b{i}")
+    store.merge_batch(spark.createDataFrame([ROWS[4]], SCHEMA), "b4")
+    assert spark_rows(history.snapshot_view(store.state(spark))) == want
+    store.compact(spark)
+    store.compact(spark)
+    assert spark_rows(history.snapshot_view(store.state(spark))) == want
