@@ -81,3 +81,50 @@ def test_ingest_ignores_uncommitted_run(spark, lines, scratch_dir):
     assert ingest.stored_edges(spark, root).count() == 0
     ingest.ingest_lines(spark, lines, root)
     assert ingest.stored_edges(spark, root).count() == len(GOOD)
+
+
+def python_rule(line):
+    """The well-formed-line rule written directly in Python."""
+    import re
+
+    fields = line.split(",")
+    if len(fields) < 2:
+        return None
+    ids = []
+    for field in fields[:2]:
+        text = field.strip(" \t\r")
+        if not re.fullmatch(r"[+-]?[0-9]+", text, flags=re.ASCII):
+            return None
+        value = int(text)
+        if not -(2 ** 63) <= value < 2 ** 63:
+            return None
+        ids.append(value)
+    return tuple(ids)
+
+
+def test_random_lines_follow_the_rule(spark):
+    import random
+
+    rng = random.Random(23)
+    # Made-up lines built from the characters that matter to the rule.
+    pieces = ["1", "2", "07", "+", "-", ",", " ", "\t", "\r", "a", "٣", "9223372036854775807",
+              "9223372036854775808", "-9223372036854775808", "#", "x,y", "00"]
+    numbers = ["1", "42", "007", "+5", "-3", "-0", "9223372036854775807", "9223372036854775808",
+               "-9223372036854775808", "-9223372036854775809", "", "٣", "1a", "+", "1 2"]
+    blanks = ["", " ", "\t", "\r", " \t", "\u00a0"]
+
+    def structured():
+        line = (rng.choice(blanks) + rng.choice(numbers) + rng.choice(blanks) + ","
+                + rng.choice(blanks) + rng.choice(numbers) + rng.choice(blanks))
+        return line + rng.choice(["", ",", ",9", ",x,y", "\n"])
+
+    def junk():
+        return "".join(rng.choice(pieces) for _ in range(rng.randint(0, 7)))
+
+    lines = [structured() if rng.random() < 0.8 else junk() for _ in range(1000)]
+    rows = [("r.csv", i + 1, line) for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    got = {n: (s, d) for _, n, s, d in edge_lines.parse_edge_lines(df).collect()}
+    want = {i + 1: python_rule(line) for i, line in enumerate(lines) if python_rule(line)}
+    assert got == want
+    assert len(want) > 50
