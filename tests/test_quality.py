@@ -98,3 +98,39 @@ def test_snapshot_compaction_keeps_the_same_state(spark, scratch_dir):
     store.compact(spark)
     store.compact(spark)
     assert spark_rows(history.snapshot_view(store.state(spark))) == want
+
+
+# Characters with the Unicode White_Space property (Python's isspace() adds the
+# four information separators U+001C..U+001F, which are not white space).
+WHITE_SPACE = "".join(chr(c) for c in range(0x110000)
+                      if chr(c).isspace() and c not in (0x1C, 0x1D, 0x1E, 0x1F))
+
+
+def python_handle_key(handle):
+    """Trim Unicode white space, then map each character to its simple lower case."""
+    trimmed = handle.strip(WHITE_SPACE)
+    out = []
+    for ch in trimmed:
+        low = ch.lower()
+        out.append(low if len(low) == 1 else {"İ": "i"}.get(ch, ch))
+    return "".join(out)
+
+
+def test_random_handles_follow_the_key_rule(spark):
+    import random
+
+    rng = random.Random(5)
+    # Made-up handles mixing scripts, case pairs and white space of several kinds.
+    letters = ["A", "b", "Z", "ß", "ẞ", "İ", "ı", "I", "Σ", "σ", "ς", "Ω", "Ж", "ж", "É", "é",
+               "Ǆ", "ǅ", "ǆ", "Ꭰ", "_", "7", "😀"]
+    spaces = [" ", "\t", " ", " ", "　", "​", "\n"]
+
+    def handle():
+        core = "".join(rng.choice(letters) for _ in range(rng.randint(1, 5)))
+        return ("".join(rng.choice(spaces) for _ in range(rng.randint(0, 2))) + core
+                + "".join(rng.choice(spaces) for _ in range(rng.randint(0, 2))))
+
+    handles = [handle() for _ in range(400)]
+    df = spark.createDataFrame([(h,) for h in handles], "handle string")
+    got = [r[0] for r in df.select(quality.handle_key(df["handle"])).collect()]
+    assert got == [python_handle_key(h) for h in handles]
