@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from flockgraph.functions.calendar import utc_month
 from flockgraph.sources.ledger import (
     commit_run,
+    latest_attempts,
     latest_compaction,
-    live_runs,
     new_run_id,
     write_manifest,
 )
@@ -65,28 +65,33 @@ def snapshot_view(state: DataFrame) -> DataFrame:
 class SnapshotStore:
     """A persistent per-pair snapshot kept as committed batch partials.
 
-    ``merge_batch`` writes only the batch's own per-pair state, under its
-    batch key (overwriting an earlier attempt of the same batch), then
-    commits it; merging a batch therefore costs the batch, not the table.
-    ``state`` merges the committed partials in one aggregate, and ``compact``
-    folds them into one compacted state so that reads stay cheap.
+    ``merge_batch`` writes only the batch's own per-pair state, as a new
+    attempt under its batch key, then commits that attempt; merging a batch
+    therefore costs the batch, not the table, and merging the same batch
+    again replaces its earlier attempt for readers without touching its
+    files.  ``state`` merges the newest committed attempt of every batch in
+    one aggregate, and ``compact`` folds them into one compacted state so
+    that reads stay cheap.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _part(self, key: str) -> str:
-        return f"{self.root}/parts/batch={key}"
-
     def merge_batch(self, batch: DataFrame, key: str) -> None:
         spark = batch.sparkSession
-        _pair_state(batch).write.mode("overwrite").parquet(self._part(key))
-        commit_run(spark, self.root, key)
+        attempt = new_run_id()
+        _pair_state(batch).write.parquet(f"{self.root}/parts/batch={key}/attempt={attempt}")
+        commit_run(spark, self.root, f"{key}.{attempt}")
+
+    def _live(self, spark) -> tuple[str | None, set[str], dict[str, str]]:
+        compaction, covered = latest_compaction(spark, self.root)
+        attempts = {k: a for k, a in latest_attempts(spark, self.root).items() if k not in covered}
+        return compaction, covered, attempts
 
     def state(self, spark) -> DataFrame | None:
         """The merged per-pair state of every committed batch."""
-        compaction, keys = live_runs(spark, self.root)
-        paths = [self._part(k) for k in keys]
+        compaction, _, attempts = self._live(spark)
+        paths = [f"{self.root}/parts/batch={k}/attempt={a}" for k, a in sorted(attempts.items())]
         if compaction is not None:
             paths.append(f"{self.root}/compacted/{compaction}")
         if not paths:
@@ -100,17 +105,17 @@ class SnapshotStore:
     def compact(self, spark) -> None:
         """Folds every committed batch into one compacted state.
 
-        The merged state is written first, then a manifest naming the batches
-        it replaces; readers switch to it only once the manifest exists.
+        The merged state is written first, then a manifest naming the batch
+        keys it covers; readers switch to it only once the manifest exists,
+        and later merges of a covered key are ignored.
         """
-        compaction, keys = live_runs(spark, self.root)
-        state = self.state(spark)
-        if state is None or (compaction is not None and not keys):
+        _, covered, attempts = self._live(spark)
+        if not attempts:
             return
-        _, covered = latest_compaction(spark, self.root)
+        state = self.state(spark)
         name = new_run_id()
         state.write.parquet(f"{self.root}/compacted/{name}")
-        write_manifest(spark, self.root, name, sorted(set(keys) | covered))
+        write_manifest(spark, self.root, name, sorted(set(attempts) | covered))
 
 
 def follow_edge_snapshot(follows: DataFrame) -> DataFrame:

@@ -48,9 +48,19 @@ def committed_runs(spark: SparkSession, root: str) -> list[str]:
 
 
 def commit_run(spark: SparkSession, root: str, run_id: str) -> None:
-    """Writes the commit marker of a run (an empty file)."""
+    """Writes the commit marker of a run (an empty file; run ids never repeat)."""
     fs, hpath = _fs_and_path(spark, f"{root}/_commits/run={run_id}")
-    fs.create(hpath, True).close()
+    fs.create(hpath, False).close()
+
+
+def latest_attempts(spark: SparkSession, root: str) -> dict[str, str]:
+    """For runs committed as ``<key>.<attempt>``, the newest attempt of each key."""
+    latest: dict[str, str] = {}
+    for run in committed_runs(spark, root):
+        key, _, attempt = run.partition(".")
+        if attempt and attempt > latest.get(key, ""):
+            latest[key] = attempt
+    return latest
 
 
 def run_paths(root: str, kind: str, runs: list[str]) -> list[str]:

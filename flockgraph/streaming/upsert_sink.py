@@ -1,10 +1,11 @@
 """An exactly-once keyed table fed by ``foreachBatch``.
 
 A stateful streaming aggregation in update mode emits, per micro-batch, the
-current value of every key that changed.  ``UpsertLog`` stores each batch's
-rows in its own folder (``<root>/updates/batch=<id>``), overwriting any
-partial attempt, and then writes the batch's commit marker.  A replayed batch
-(same id after a restart) rewrites the same rows, so nothing is counted twice.
+current value of every key that changed.  ``UpsertLog`` stores each attempt at
+a batch in a new folder (``<root>/updates/batch=<id>/attempt=<n>``) and then
+commits that attempt.  A replayed batch (same id after a restart) holds the
+same rows; readers take the newest committed attempt of each batch, so
+nothing is counted twice and no earlier files are touched.
 The table is read as, per key, the row of the latest committed batch; old
 batch folders can be compacted away without changing what readers see.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockgraph.sources.ledger import commit_run, committed_runs
+from flockgraph.sources.ledger import commit_run, latest_attempts, new_run_id
 
 
 class UpsertLog:
@@ -26,19 +27,20 @@ class UpsertLog:
         self.values = list(values)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` callback: saves the batch, then commits it."""
+        """``foreachBatch`` callback: saves this attempt at the batch, then commits it."""
         name = f"{batch_id:020d}"
+        attempt = new_run_id()
         (batch.select(*self.keys, *self.values)
-         .write.mode("overwrite").parquet(f"{self.root}/updates/batch={name}"))
-        commit_run(batch.sparkSession, self.root, name)
+         .write.parquet(f"{self.root}/updates/batch={name}/attempt={attempt}"))
+        commit_run(batch.sparkSession, self.root, f"{name}.{attempt}")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The current table: per key, the values of its latest committed batch."""
-        batches = committed_runs(spark, self.root)
+        batches = latest_attempts(spark, self.root)
         if not batches:
             return spark.createDataFrame([], schema)
-        parts = [spark.read.parquet(f"{self.root}/updates/batch={b}")
-                 .withColumn("_batch", F.lit(int(b))) for b in batches]
+        parts = [spark.read.parquet(f"{self.root}/updates/batch={b}/attempt={a}")
+                 .withColumn("_batch", F.lit(int(b))) for b, a in sorted(batches.items())]
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
