@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockgraph.llm.url_filter import host_of
+from flockgraph.operators.iterate import materialize
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -328,7 +329,8 @@ def extract_main_text(pages: DataFrame, text: str = "text") -> DataFrame:
     is read by a wrapper of its own.  Null or empty pages, and pages without an
     article, have an empty text; pages with a null url form a host together.
     """
-    wrappers = host_wrappers(pages).select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"),
+    # written first, so that Spark knows their size and need not shuffle the pages if they are few
+    wrappers = materialize(host_wrappers(pages), "wrappers").select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"),
                                            F.col("pages").alias("_pages"))
 
     @F.arrow_udf("string")
