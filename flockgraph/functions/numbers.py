@@ -14,8 +14,7 @@ def floor_one_significant_digit(x: Column) -> Column:
     negative inputs give NULL.
     """
     e = F.floor(F.log10(x))
-    scale = F.pow(F.lit(10.0), e)
-    # Guard the division against a representation error just under a power of
-    # ten (log10(1000) may land a hair below 3).
-    lead = F.floor(x / scale + F.lit(1e-9))
-    return F.when(x.isNotNull() & (x > 0), lead * scale)
+    # powers of ten are exact from 1 on, so small numbers are scaled up instead of down
+    up, down = F.pow(F.lit(10.0), -e), F.pow(F.lit(10.0), e)
+    rounded = F.when(e < 0, F.floor(x * up) / up).otherwise(F.floor(x / down) * down)
+    return F.when(x.isNotNull() & (x > 0), rounded)

@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Ids below it were given out one by one, before time-ordered ids began.
+SEQUENTIAL_ID_LIMIT = 1_000_000_000
+
+
 def follower_counts(edges: DataFrame) -> DataFrame:
     """``user_id, followers``: rows per ``dst`` (in-degree); never-followed absent."""
     return (edges.groupBy(F.col("dst").alias("user_id"))
@@ -74,26 +78,32 @@ def distinct_pairs(edges: DataFrame, drop_self: bool = False) -> DataFrame:
     return pairs.distinct()
 
 
-def mutual_counts(edges: DataFrame) -> DataFrame:
-    """``id, mutual_pairs``: distinct other accounts followed back and forth.
+def degree_table(edges: DataFrame) -> DataFrame:
+    """``user_id, followers, following, mutual_pairs`` for every vertex, zeros included.
 
-    The reverse test is an equi-join on both ends, so the join key is the pair
-    itself and no single account concentrates the shuffle.
+    Rows are first counted per unordered pair in both directions, which tells
+    mutual pairs; each pair then adds to its two ends (a self-follow to one).
+    That takes one scan and two aggregations, and a hub's rows are spread over
+    its pairs.
     """
-    pairs = distinct_pairs(edges, drop_self=True)
-    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return (pairs.join(back, ["src", "dst"], "inner")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.count(F.lit(1)).alias("mutual_pairs")))
-
-
-def degree_table(edges: DataFrame) -> DataFrame:
-    """``user_id, followers, following, mutual_pairs`` for every vertex, zeros included."""
-    degrees = in_out_degrees(edges)
-    mutual = mutual_counts(edges)
-    return (degrees.join(mutual, "id", "left")
-            .select(F.col("id").alias("user_id"), "followers", "following",
-                    F.coalesce("mutual_pairs", F.lit(0)).cast("long").alias("mutual_pairs")))
+    ahead = F.coalesce(F.col("src") <= F.col("dst"), F.lit(False))
+    pairs = (edges.select(F.when(ahead, F.col("src")).otherwise(F.col("dst")).alias("x"),
+                          F.when(ahead, F.col("dst")).otherwise(F.col("src")).alias("y"),
+                          ahead.cast("int").alias("ahead"))
+             .groupBy("x", "y").agg(F.sum("ahead").alias("out"),
+                                    F.sum(1 - F.col("ahead")).alias("back")))
+    mutual = ((F.col("out") > 0) & (F.col("back") > 0)).cast("int").alias("m")
+
+    def end(user: str, followers: str, following: str, both: Column) -> Column:
+        return F.struct(F.col(user).alias("id"), F.col(followers).alias("i"),
+                        F.col(following).alias("o"), both.alias("m"))
+
+    ends = F.when(F.col("x") == F.col("y"), F.array(end("x", "out", "out", F.lit(0)))).otherwise(
+        F.array(end("x", "back", "out", mutual), end("y", "out", "back", mutual)))
+    return (pairs.select(F.explode(ends).alias("e"))
+            .groupBy(F.col("e.id").alias("user_id"))
+            .agg(F.sum("e.i").alias("followers"), F.sum("e.o").alias("following"),
+                 F.sum("e.m").alias("mutual_pairs")))
 
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:

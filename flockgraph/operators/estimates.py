@@ -9,6 +9,8 @@ rows.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,7 +145,7 @@ def _indexed_out_edges(edges: DataFrame) -> DataFrame:
 
 
 def approx_pagerank(edges: DataFrame, damping: float = 0.85, walks_per_vertex: int = 4,
-                    max_steps: int = 30, seed: int = 5) -> DataFrame:
+                    seed: int = 5) -> DataFrame:
     """``id, rank, visits``: PageRank estimated from random walks.
 
     ``walks_per_vertex`` walks start at every vertex.  At each step a walk
@@ -153,7 +155,10 @@ def approx_pagerank(edges: DataFrame, damping: float = 0.85, walks_per_vertex: i
     walker's position against the out-edge ranges, then the drawn global
     edge index -- so a hub never concentrates a join, and walkers are
     written to shared storage each step so their random draws are fixed.
+    Walks go on until the last one has stopped; ``damping`` must be below 1.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1, or walks never stop")
     idx = _indexed_out_edges(edges)
     ranges = materialize(idx.groupBy(F.col("src").alias("pos"))
                          .agg(F.min("g").alias("start"), F.count(F.lit(1)).alias("outdeg")))
@@ -162,7 +167,7 @@ def approx_pagerank(edges: DataFrame, damping: float = 0.85, walks_per_vertex: i
                                        F.explode(F.sequence(F.lit(1), F.lit(walks_per_vertex))).alias("k"))
                           .select("pos", F.monotonically_increasing_id().alias("walk")))
     visits = [walkers.groupBy("pos").agg(F.count(F.lit(1)).alias("v"))]
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         go = F.rand(seed * 1_000_003 + step) < F.lit(damping)
         moving = walkers.where(go).join(ranges, "pos")
         drawn = moving.select("walk", (F.col("start") + F.floor(F.rand(seed * 7_919 + step)

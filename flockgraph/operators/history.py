@@ -12,15 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockgraph.functions.calendar import utc_month
-from flockgraph.sources.ledger import (
-    commit_run,
-    latest_attempts,
-    latest_compaction,
-    new_run_id,
-    write_manifest,
-)
-
-_SNAPSHOT_STATE = ["src", "dst", "records", "first_followed_at", "last_seen_at", "latest"]
+from flockgraph.operators.incremental import ArrivalStore
 
 
 def _pair_state(follows: DataFrame) -> DataFrame:
@@ -34,17 +26,6 @@ def _pair_state(follows: DataFrame) -> DataFrame:
                  F.max(latest).alias("latest")))
 
 
-def merge_snapshot_state(state: DataFrame | None, batch: DataFrame | None,
-                         fresh: DataFrame | None = None) -> DataFrame:
-    """Merges a batch of follow records (or its already-computed per-pair
-    state, ``fresh``) into the stored per-pair state."""
-    if fresh is None:
-        fresh = _pair_state(batch)
-    if state is None:
-        return fresh
-    return _combine(state.select(*_SNAPSHOT_STATE).unionByName(fresh))
-
-
 def _combine(states: DataFrame) -> DataFrame:
     """One aggregate that merges any number of per-pair state rows."""
     return (states.groupBy("src", "dst")
@@ -62,65 +43,16 @@ def snapshot_view(state: DataFrame) -> DataFrame:
                         F.col("latest.weight").alias("weight"))
 
 
-class SnapshotStore:
-    """A persistent per-pair snapshot kept as committed batch partials.
-
-    ``merge_batch`` writes only the batch's own per-pair state, as a new
-    attempt under its batch key, then commits that attempt; merging a batch
-    therefore costs the batch, not the table, and merging the same batch
-    again replaces its earlier attempt for readers without touching its
-    files.  ``state`` merges the newest committed attempt of every batch in
-    one aggregate, and ``compact`` folds them into one compacted state so
-    that reads stay cheap.
-    """
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def merge_batch(self, batch: DataFrame, key: str) -> None:
-        spark = batch.sparkSession
-        attempt = new_run_id()
-        _pair_state(batch).write.parquet(f"{self.root}/parts/batch={key}/attempt={attempt}")
-        commit_run(spark, self.root, f"{key}.{attempt}")
-
-    def _live(self, spark) -> tuple[str | None, set[str], dict[str, str]]:
-        compaction, covered = latest_compaction(spark, self.root)
-        attempts = {k: a for k, a in latest_attempts(spark, self.root).items() if k not in covered}
-        return compaction, covered, attempts
-
-    def state(self, spark) -> DataFrame | None:
-        """The merged per-pair state of every committed batch."""
-        compaction, _, attempts = self._live(spark)
-        paths = [f"{self.root}/parts/batch={k}/attempt={a}" for k, a in sorted(attempts.items())]
-        if compaction is not None:
-            paths.append(f"{self.root}/compacted/{compaction}")
-        if not paths:
-            return None
-        parts = [spark.read.parquet(p).select(*_SNAPSHOT_STATE) for p in paths]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return _combine(union)
-
-    def compact(self, spark) -> None:
-        """Folds every committed batch into one compacted state.
-
-        The merged state is written first, then a manifest naming the batch
-        keys it covers; readers switch to it only once the manifest exists,
-        and later merges of a covered key are ignored.
-        """
-        _, covered, attempts = self._live(spark)
-        if not attempts:
-            return
-        state = self.state(spark)
-        name = new_run_id()
-        state.write.parquet(f"{self.root}/compacted/{name}")
-        write_manifest(spark, self.root, name, sorted(set(attempts) | covered))
+def snapshot_store(root: str) -> ArrivalStore:
+    """Per-pair state merged by arrival day; ``snapshot_view`` publishes it."""
+    return ArrivalStore(
+        root, "src bigint, dst bigint, records bigint, first_followed_at timestamp, last_seen_at timestamp, "
+        "latest struct<seen_at:timestamp,weight:bigint>", _pair_state, _combine)
 
 
 def follow_edge_snapshot(follows: DataFrame) -> DataFrame:
     """One row per distinct ``(src, dst)``, collapsing repeats and re-follows."""
-    return snapshot_view(merge_snapshot_state(None, follows))
+    return snapshot_view(_pair_state(follows))
 
 
 def monthly_follow_growth(follows: DataFrame) -> DataFrame:

@@ -1,18 +1,21 @@
-"""A stored follower-count table maintained by idempotent batch merges.
+"""Stored summaries of follow records, kept up to date by merging arrival days.
 
 Follow records arrive in batches keyed by the UTC date they reached the store.
-A merge run takes the offered batches that no committed run has merged yet,
-writes their follower counts as one delta (``counts/run=<id>``) together with
-their batch keys (``batches/run=<id>``), then commits the run.  A run's cost
-is that of its own batches, never of the whole table.  The table is the sum
-of the committed deltas per account; a repeated batch is skipped because its
-key is already recorded, and a run that stops before committing is ignored.
-``compact`` folds the deltas into one table so that reads stay cheap.
+A merge takes the days that no committed run has merged yet, writes their summary
+(``parts/run=<id>``) and their keys with their number of rows (``batches/run=<id>``)
+in one pass over the offered rows, then commits the run.  It costs its own days,
+never the whole table.  A day offered again with as many rows is skipped; with
+another number of rows it is an error, as its first rows are already part of the
+table: merge a day only once it is over.  A run that stops before committing is
+ignored.  ``compact`` folds the summaries into one so that reads stay cheap.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockgraph.functions.calendar import utc_date
@@ -26,75 +29,85 @@ from flockgraph.sources.ledger import (
     write_manifest,
 )
 
-_COUNT_SCHEMA = "user_id bigint, followers bigint, last_seen_at timestamp"
-_BATCH_SCHEMA = "batch date"
-
-
-def arrival_batches(follows: DataFrame) -> DataFrame:
-    """Follow records tagged with their batch key: the UTC date of ``seen_at``."""
-    return follows.select("dst", "seen_at", utc_date("seen_at").alias("batch"))
-
-
-def _committed(spark: SparkSession, root: str, kind: str, schema: str) -> DataFrame:
-    runs = committed_runs(spark, root)
-    if not runs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*run_paths(root, kind, runs))
-
 
-def current_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The table: ``user_id, followers, last_seen_at`` over every committed run."""
-    compaction, runs = live_runs(spark, root)
-    paths = run_paths(root, "counts", runs)
-    if compaction is not None:
-        paths.append(f"{root}/compacted/{compaction}")
-    if not paths:
-        return spark.createDataFrame([], _COUNT_SCHEMA)
-    deltas = spark.read.schema(_COUNT_SCHEMA).parquet(*paths)
-    return (deltas.groupBy("user_id")
-            .agg(F.sum("followers").cast("long").alias("followers"),
-                 F.max("last_seen_at").alias("last_seen_at")))
+def arrival_day() -> Column:
+    """The batch key of a follow record; rows without an arrival time share one."""
+    return F.coalesce(utc_date("seen_at"), F.lit("0001-01-01").cast("date"))
 
 
-def compact(spark: SparkSession, root: str) -> None:
-    """Folds the committed count deltas into one table.
+@dataclass(frozen=True)
+class ArrivalStore:
+    """A table that is the combination of the summaries of its arrival days.
 
-    The merged counts are written first, then a manifest naming the runs they
-    replace; readers switch over only once the manifest exists.  The record
-    of merged batch keys is kept as it is.
+    ``summarize`` turns follow records into rows of ``schema``; ``combine``
+    merges any number of such rows, in any grouping and order.
     """
-    _, runs = live_runs(spark, root)
-    if not runs:
-        return
-    _, covered = latest_compaction(spark, root)
-    name = new_run_id()
-    current_counts(spark, root).write.parquet(f"{root}/compacted/{name}")
-    write_manifest(spark, root, name, sorted(set(runs) | covered))
 
-
-def merged_batches(spark: SparkSession, root: str) -> DataFrame:
-    """``batch``: the keys of every batch merged by a committed run."""
-    return _committed(spark, root, "batches", _BATCH_SCHEMA)
-
-
-def merge_arrivals(spark: SparkSession, arrivals: DataFrame, root: str) -> bool:
-    """Merges the not-yet-merged batches of ``arrivals`` into the table at ``root``.
-
-    ``arrivals`` has ``dst, seen_at, batch`` (see ``arrival_batches``).
-    Returns ``False`` when every offered batch was merged before.
-    """
-    fresh = arrivals.join(merged_batches(spark, root), "batch", "left_anti")
-    new_keys = fresh.select("batch").distinct().persist()
-    try:
-        if new_keys.isEmpty():
-            return False
-        delta = (fresh.groupBy(F.col("dst").alias("user_id"))
-                 .agg(F.count(F.lit(1)).alias("followers"),
-                      F.max("seen_at").alias("last_seen_at")))
-        run_id = new_run_id()
-        delta.write.parquet(f"{root}/counts/run={run_id}")
-        new_keys.write.parquet(f"{root}/batches/run={run_id}")
-        commit_run(spark, root, run_id)
-        return True
-    finally:
-        new_keys.unpersist()
+    root: str
+    schema: str
+    summarize: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+
+    def merged_days(self, spark: SparkSession) -> DataFrame:
+        """``batch, rows``: every day merged by a committed run."""
+        runs = committed_runs(spark, self.root)
+        if not runs:
+            return spark.createDataFrame([], "batch date, rows bigint")
+        return spark.read.schema("batch date, rows bigint").parquet(*run_paths(self.root, "batches", runs))
+
+    def merge(self, follows: DataFrame) -> bool:
+        """Merges the days of ``follows`` not merged yet; ``False`` if there are none."""
+        spark = follows.sparkSession
+        known = self.merged_days(spark).select("batch", F.col("rows").alias("known"))
+        days = (follows.groupBy(arrival_day().alias("batch")).agg(F.count(F.lit(1)).alias("rows"))
+                .join(known, "batch", "left").persist())
+        try:
+            changed = days.where("rows != known").orderBy("batch").first()
+            if changed is not None:
+                raise ValueError(f"arrival day {changed['batch']} was merged with {changed['known']} rows "
+                                 f"and now has {changed['rows']}")
+            new = days.where("known is null").select("batch", "rows")
+            if new.isEmpty():
+                return False
+            run_id = new_run_id()
+            fresh = follows.join(new, arrival_day() == F.col("batch"), "left_semi")
+            self.summarize(fresh).write.parquet(f"{self.root}/parts/run={run_id}")
+            new.write.parquet(f"{self.root}/batches/run={run_id}")
+            commit_run(spark, self.root, run_id)
+            return True
+        finally:
+            days.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table over every committed run, from one scan however many there are."""
+        compaction, runs = live_runs(spark, self.root)
+        paths = run_paths(self.root, "parts", runs)
+        if compaction is not None:
+            paths.append(f"{self.root}/compacted/{compaction}")
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return self.combine(spark.read.schema(self.schema).parquet(*paths))
+
+    def compact(self, spark: SparkSession) -> None:
+        """Folds the committed summaries into one table.
+
+        It is written first, then a manifest naming the runs it replaces; readers
+        switch over only once the manifest exists.  The merged days stay on record.
+        """
+        _, runs = live_runs(spark, self.root)
+        if not runs:
+            return
+        _, covered = latest_compaction(spark, self.root)
+        name = new_run_id()
+        self.read(spark).write.parquet(f"{self.root}/compacted/{name}")
+        write_manifest(spark, self.root, name, sorted(set(runs) | covered))
+
+
+def follower_count_store(root: str) -> ArrivalStore:
+    """The table ``user_id, followers, last_seen_at``."""
+    return ArrivalStore(
+        root, "user_id bigint, followers bigint, last_seen_at timestamp",
+        lambda follows: (follows.groupBy(F.col("dst").alias("user_id"))
+                         .agg(F.count(F.lit(1)).alias("followers"), F.max("seen_at").alias("last_seen_at"))),
+        lambda parts: (parts.groupBy("user_id")
+                       .agg(F.sum("followers").alias("followers"), F.max("last_seen_at").alias("last_seen_at"))))

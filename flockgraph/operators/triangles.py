@@ -4,7 +4,7 @@ With ``A(u, v)`` the number of edge rows ``u -> v``, the triangle count is
 ``floor(trace(A^3) / 3)``: ordered triples of edge rows ``a->b, b->c, c->a``.
 Vertices need not differ, repeated rows multiply and self-follows contribute.
 
-Three strategies compute the same number:
+Two strategies compute the same number:
 
 * ``"ordered"`` (default): the scalable one.  Edges are first collapsed to
   distinct pairs with a multiplicity.  ``trace(A^3)`` splits by how many of
@@ -23,23 +23,26 @@ Three strategies compute the same number:
   out-degree.
 * ``"shuffle"``: a reduce-side join -- all two-hop
   paths joined to the closing edge, both sides shuffled.
-* ``"broadcast"``: the map-side join -- the collapsed edge table is
-  broadcast and probed twice per streamed edge, with no shuffle of the large
-  side.  It runs only when the collapsed table is under a checked row limit;
-  otherwise the ordered strategy is used.
+
+Products of multiplicities are whole numbers throughout, and their sums are
+decimals, so counts stay exact beyond the precision of a double.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockgraph.operators.degrees import filter_by_max_id
 from flockgraph.operators.iterate import materialize
 
-#: Largest number of distinct pairs the broadcast strategy will ship to every
-#: task (three longs each: about 24 bytes a row before hashing overhead).
-BROADCAST_PAIR_LIMIT = 20_000_000
+#: Rows that one step of an expansion adds at most.
+_EXPANSION_STEP = 10_000
+
+
+def exact_sum(terms: Column) -> Column:
+    """The sum of whole numbers as a decimal without fraction; 0 for no rows."""
+    return F.coalesce(F.sum(terms.cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)"))
 
 
 def edge_multiplicities(edges: DataFrame) -> DataFrame:
@@ -48,11 +51,6 @@ def edge_multiplicities(edges: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("m")))
 
 
-def vertex_ids(edges: DataFrame) -> DataFrame:
-    """``id``: distinct ids at either end of an edge."""
-    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-
-
 def two_hop_paths(edges: DataFrame) -> DataFrame:
     """``src, mid, dst``: one row per ordered pair of rows ``a->b, b->c``.
 
@@ -137,7 +135,11 @@ def trace_a3_ordered(edges: DataFrame) -> DataFrame:
     The pair table and the oriented edge table are each read several times,
     so both are materialised once rather than recomputed from the edges.
     """
-    pairs = materialize(edge_multiplicities(edges), "edge_pairs")
+    return trace_of_pairs(materialize(edge_multiplicities(edges), "edge_pairs"))
+
+
+def trace_of_pairs(pairs: DataFrame) -> DataFrame:
+    """One row, ``trace``, from distinct pairs with their multiplicity (``src, dst, m``)."""
     loops, mutual = _loops_and_mutuals(pairs)
     cubes = loops.select((F.col("l") * F.col("l") * F.col("l")).alias("t"))
     loop_pairs = (mutual.join(loops, "u")
@@ -145,14 +147,18 @@ def trace_a3_ordered(edges: DataFrame) -> DataFrame:
     tri = _three_vertex_triangles(pairs).select(
         (F.lit(3) * (F.col("c1") + F.col("c2"))).alias("t"))
     return (cubes.unionByName(loop_pairs).unionByName(tri)
-            .agg(F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("trace")))
+            .agg(exact_sum(F.col("t")).alias("trace")))
 
 
 def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     """``user_id, triangles``: ``(A^3)(a, a)`` for every account with a value above 0."""
-    pairs = materialize(edge_multiplicities(edges), "edge_pairs")
+    return triangles_per_vertex_of_pairs(materialize(edge_multiplicities(edges), "edge_pairs"))
+
+
+def triangles_per_vertex_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``triangles_per_vertex`` from distinct pairs with their multiplicity (``src, dst, m``)."""
     loops, mutual = _loops_and_mutuals(pairs)
-    cubes = loops.select(F.col("u").alias("a"), (F.col("l") ** 3).cast("long").alias("t"))
+    cubes = loops.select(F.col("u").alias("a"), (F.col("l") * F.col("l") * F.col("l")).alias("t"))
     # a->a->c->a and a->c->a->a: twice A(a,a) * w(a,c) at the looped vertex a.
     at_loop = (mutual.join(loops, "u")
                .select(F.col("u").alias("a"), (F.lit(2) * F.col("l") * F.col("w")).alias("t")))
@@ -165,7 +171,7 @@ def triangles_per_vertex(edges: DataFrame) -> DataFrame:
     on_tri = tri.select(F.explode(F.array("x", "y", "z")).alias("a"), both.alias("t"))
     return (cubes.unionByName(at_loop).unionByName(opposite).unionByName(on_tri)
             .groupBy(F.col("a").alias("user_id"))
-            .agg(F.sum("t").cast("long").alias("triangles"))
+            .agg(exact_sum(F.col("t")).cast("long").alias("triangles"))
             .where(F.col("triangles") > 0))
 
 
@@ -195,10 +201,13 @@ def closed_two_hop_paths(edges: DataFrame) -> DataFrame:
         rot("u", "u", "v", "w"), rot("u", "v", "u", "w"), rot("v", "u", "u", "w"),
     )).alias("r")).select("r.*")
     one = loops.select(F.col("u").alias("src"), F.col("u").alias("mid"),
-                       F.col("u").alias("dst"), (F.col("l") ** 3).cast("long").alias("w"))
+                       F.col("u").alias("dst"), (F.col("l") * F.col("l") * F.col("l")).alias("w"))
     weighted = cyc.unionByName(two).unionByName(one).where(F.col("w") > 0)
-    return (weighted
-            .select("src", "mid", "dst", F.explode(F.sequence(F.lit(1), F.col("w").cast("int"))))
+    # in steps, so that no array holds all repeats of a path
+    steps = F.sequence(F.lit(0).cast("long"), F.col("w") - 1, F.lit(_EXPANSION_STEP).cast("long"))
+    rest = F.least(F.col("w") - F.col("done"), F.lit(_EXPANSION_STEP))
+    return (weighted.select("src", "mid", "dst", "w", F.explode(steps).alias("done"))
+            .select("src", "mid", "dst", F.explode(F.sequence(F.lit(1).cast("long"), rest)))
             .select("src", "mid", "dst"))
 
 
@@ -217,7 +226,7 @@ def trace_a3_by_max_vertex(edges: DataFrame) -> DataFrame:
     tri = _three_vertex_triangles(pairs).select(
         F.greatest("x", "y", "z").alias("top"), (F.lit(3) * (F.col("c1") + F.col("c2"))).alias("t"))
     return (cubes.unionByName(loop_pairs).unionByName(tri)
-            .groupBy("top").agg(F.sum("t").cast("long").alias("t")))
+            .groupBy("top").agg(exact_sum(F.col("t")).alias("t")))
 
 
 def triangle_counts_by_threshold(edges: DataFrame, thresholds: list[int]) -> DataFrame:
@@ -256,48 +265,21 @@ def trace_a3_shuffle(edges: DataFrame) -> DataFrame:
     close = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"),
                          F.col("m").alias("m3")).hint("merge")
     return (paths.join(close, ["src", "dst"])
-            .agg(F.coalesce(F.sum(F.col("m1") * F.col("m2") * F.col("m3")), F.lit(0))
-                 .cast("long").alias("trace")))
-
-
-def trace_a3_broadcast(edges: DataFrame) -> DataFrame:
-    """``trace(A^3)`` by map-side joins against a broadcast of the pair table.
-
-    The streamed side is the raw edge rows, so the plan has no shuffle of the
-    large side: each task probes the broadcast table for the second hop and
-    again for the closing edge, and only per-task partial sums are exchanged.
-    Call ``count_triangles`` rather than this directly: it checks the size.
-    """
-    pairs = edge_multiplicities(edges)
-    hop = F.broadcast(pairs.select(F.col("src").alias("mid"), "dst", F.col("m").alias("m2")))
-    close = F.broadcast(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"),
-                                     F.col("m").alias("m3")))
-    streamed = edges.select("src", F.col("dst").alias("mid"))
-    return (streamed.join(hop, "mid").join(close, ["src", "dst"])
-            .agg(F.coalesce(F.sum(F.col("m2") * F.col("m3")), F.lit(0))
-                 .cast("long").alias("trace")))
+            .agg(exact_sum(F.col("m1") * F.col("m2") * F.col("m3")).alias("trace")))
 
 
 def count_triangles(edges: DataFrame, max_id: int | None = None,
-                    strategy: str = "ordered",
-                    broadcast_limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
+                    strategy: str = "ordered") -> DataFrame:
     """One row, ``triangles``: ``floor(trace(A^3) / 3)`` below ``max_id``.
 
-    ``strategy`` is ``"ordered"``, ``"shuffle"`` or ``"broadcast"`` (see the
-    module docstring).  The broadcast strategy first counts the distinct
-    pairs; above ``broadcast_limit`` it uses the ordered strategy instead.
+    ``strategy`` is ``"ordered"`` or ``"shuffle"`` (see the module docstring).
     """
-    trimmed = filter_by_max_id(edges.select("src", "dst"), max_id)
-    if strategy == "ordered":
-        trace = trace_a3_ordered(trimmed)
-    elif strategy == "shuffle":
-        trace = trace_a3_shuffle(trimmed)
-    elif strategy == "broadcast":
-        n_pairs = edge_multiplicities(trimmed).count()
-        if n_pairs <= broadcast_limit:
-            trace = trace_a3_broadcast(trimmed)
-        else:
-            trace = trace_a3_ordered(trimmed)
-    else:
+    strategies = {"ordered": trace_a3_ordered, "shuffle": trace_a3_shuffle}
+    if strategy not in strategies:
         raise ValueError(f"unknown triangle strategy {strategy!r}")
-    return trace.select(F.floor(F.col("trace") / 3).cast("long").alias("triangles"))
+    return third_of_trace(strategies[strategy](filter_by_max_id(edges.select("src", "dst"), max_id)))
+
+
+def third_of_trace(trace: DataFrame) -> DataFrame:
+    """One row, ``triangles``: a third of ``trace``, rounded down, without floating point."""
+    return trace.select(F.expr("trace div 3").cast("long").alias("triangles"))

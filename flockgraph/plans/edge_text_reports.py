@@ -71,17 +71,18 @@ def edge_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 INGEST_EDGE_FILES_SQL = PARSE_EDGE_LINES_SQL
 
 
-def ingest_edge_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_edge_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Loads the raw edge files into a persistent typed table, exactly once.
 
     Three runs share one store: the first sees half of the files, the second
     sees every file (so it loads only the rest), and the third repeats the
-    second and adds nothing.  The result is the stored table.
+    second and adds nothing.  The result is the stored table at ``root``, by
+    default a new one.
     """
     lines = read_follow_lines(spark, tables_dir)
     files = lines.select("file").distinct()
     first_half = files.orderBy("file").limit(files.count() // 2)
-    root = new_work_dir(spark, "ingest_edge_files")
+    root = root or new_work_dir(spark, "ingest_edge_files")
     ingest.ingest_lines(spark, lines.join(first_half, "file", "left_semi"), root)
     ingest.ingest_lines(spark, lines, root)
     ingest.ingest_lines(spark, lines, root)

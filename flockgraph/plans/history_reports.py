@@ -35,24 +35,15 @@ FROM follows GROUP BY src, dst
 """
 
 
-def follow_edge_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per follower-followed pair, merged batch by batch.
+def follow_edge_snapshot(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """One current row per follower-followed pair, from a persistent store.
 
-    The follow records are merged into a persistent per-pair store in batches
-    by arrival year; each merge writes only that batch's per-pair state, and
-    the snapshot merges the committed batches in one aggregate.  Merges are
-    associative, so the result equals a single pass over all rows.
+    Merges the arrival days that the store at ``root`` lacks (a new store by
+    default) and returns the merged snapshot.
     """
-    follows = read_follows(spark, tables_dir)
-    year = F.year(F.col("seen_at"))
-    years = sorted(r[0] for r in follows.select(year).distinct().collect())
-    store = history.SnapshotStore(new_work_dir(spark, "follow_edge_snapshot"))
-    for y in years:
-        store.merge_batch(follows.where(year == F.lit(y)), f"{y:04d}")
-    state = store.state(spark)
-    if state is None:
-        return history.follow_edge_snapshot(follows)
-    return history.snapshot_view(state)
+    store = history.snapshot_store(root or new_work_dir(spark, "follow_edge_snapshot"))
+    store.merge(read_follows(spark, tables_dir))
+    return history.snapshot_view(store.read(spark))
 
 
 INCREMENTAL_FOLLOWER_COUNTS_SQL = """
@@ -61,17 +52,15 @@ FROM follows GROUP BY dst
 """
 
 
-def incremental_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A stored follower-count table built by merging daily arrival batches.
+def incremental_follower_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """A stored follower-count table built by merging arrival days.
 
-    Three merge runs over one store: the arrivals before the median day, then
-    every day (the earlier days are skipped as already merged), then every
-    day again (a no-op).  The result is the stored table.
+    The days before the median one are merged first, then all others; days that
+    the store at ``root`` (a new one by default) already has are skipped.
     """
-    arrivals = incremental.arrival_batches(read_follows(spark, tables_dir))
-    root = new_work_dir(spark, "incremental_follower_counts")
-    cut = arrivals.agg(F.percentile_approx("batch", 0.5)).first()[0]
-    incremental.merge_arrivals(spark, arrivals.where(F.col("batch") < F.lit(cut)), root)
-    incremental.merge_arrivals(spark, arrivals, root)
-    incremental.merge_arrivals(spark, arrivals, root)
-    return incremental.current_counts(spark, root)
+    follows = read_follows(spark, tables_dir)
+    store = incremental.follower_count_store(root or new_work_dir(spark, "incremental_follower_counts"))
+    cut = follows.agg(F.percentile_approx(incremental.arrival_day(), 0.5)).first()[0]
+    store.merge(follows.where(incremental.arrival_day() < F.lit(cut)))
+    store.merge(follows)
+    return store.read(spark)

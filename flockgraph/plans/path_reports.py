@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockgraph.operators import paths
-from flockgraph.operators.degrees import attach_handles, filter_by_max_id, vertices
+from flockgraph.operators.degrees import SEQUENTIAL_ID_LIMIT, attach_handles, filter_by_max_id, vertices
 from flockgraph.sources.tables import read_edges, read_follows, read_users
 
-#: Ids below this were handed out one by one before time-ordered ids began,
-#: so trimming at it keeps the graph among the oldest accounts.
-SEQUENTIAL_ID_LIMIT = 1_000_000_000
-
 #: Sources of the registered eccentricity query: the first accounts and the
 #: most-followed account.
 DEFAULT_SOURCES = (1, 2, 3, 7)

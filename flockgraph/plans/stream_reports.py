@@ -24,9 +24,9 @@ SELECT dst AS user_id, count(*) AS followers FROM follows GROUP BY dst
 """
 
 
-def streaming_follower_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_follower_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Follower counts kept up to date as follow records stream in."""
-    root = new_work_dir(spark, "streaming_follower_counts")
+    root = root or new_work_dir(spark, "streaming_follower_counts")
     fs.run_follower_counts(_stream(spark, tables_dir), root)
     return fs.follower_counts_table(spark, root)
 
@@ -39,9 +39,9 @@ FROM follows WHERE followed_at IS NOT NULL GROUP BY 1
 """
 
 
-def streaming_daily_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_daily_follows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """New follows per event-time day; late records update their own day."""
-    root = new_work_dir(spark, "streaming_daily_follows")
+    root = root or new_work_dir(spark, "streaming_daily_follows")
     fs.run_daily_follows(_stream(spark, tables_dir), root)
     return fs.daily_follows_table(spark, root)
 
@@ -55,8 +55,9 @@ FROM g QUALIFY rank_no <= 10
 """
 
 
-def streaming_hourly_top_followed(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def streaming_hourly_top_followed(spark: SparkSession, tables_dir: str, n: int = 10,
+                                  root: str | None = None) -> DataFrame:
     """Accounts gaining the most followers in each event-time hour."""
-    root = new_work_dir(spark, "streaming_hourly_top_followed")
+    root = root or new_work_dir(spark, "streaming_hourly_top_followed")
     fs.run_hourly_gains(_stream(spark, tables_dir), root)
     return fs.hourly_top_table(spark, root, n)

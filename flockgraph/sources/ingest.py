@@ -2,8 +2,9 @@
 
 The store at ``root`` holds, per committed run, the parsed edges
 (``edges/run=<id>``), the malformed lines (``quarantine/run=<id>``) and the
-names of the files the run loaded (``files/run=<id>``).  A run skips every
-file a committed run already loaded, writes its three outputs, then commits.
+last line number of each file the run loaded (``files/run=<id>``).  A run skips
+the lines that committed runs already loaded, writes its three outputs, then
+commits, so a file that has grown adds its new lines only.
 Re-running a run, or restarting one that stopped, therefore adds nothing
 twice, and the stored table equals a parse of every line ever offered.
 """
@@ -38,31 +39,29 @@ def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file``: every file a committed run has loaded."""
-    return _read_runs(spark, root, "files", "file string")
+    """``file, last_line``: how far committed runs have loaded each file."""
+    files = _read_runs(spark, root, "files", "file string, last_line bigint")
+    return files.groupBy("file").agg(F.max("last_line").alias("last_line"))
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, root: str) -> str | None:
-    """Loads the offered ``file, line_no, line`` rows of files not yet loaded.
+    """Loads the offered ``file, line_no, line`` rows not yet loaded.
 
-    Returns the id of the committed run, or ``None`` when every offered file
-    was already loaded.  The offered lines are read twice (edges and
-    quarantine), so they are persisted for the run and released afterwards.
+    Returns the id of the committed run, or ``None`` when every offered line was
+    already loaded.  The offered lines are read once for each output.
     """
-    done = loaded_files(spark, root)
-    fresh = lines.join(done, "file", "left_anti").persist()
-    try:
-        new_files = fresh.select("file").distinct()
-        if new_files.isEmpty():
-            return None
-        run_id = new_run_id()
-        parse_edge_lines(fresh).write.parquet(f"{root}/edges/run={run_id}")
-        quarantine_edge_lines(fresh).write.parquet(f"{root}/quarantine/run={run_id}")
-        new_files.write.parquet(f"{root}/files/run={run_id}")
-        commit_run(spark, root, run_id)
-        return run_id
-    finally:
-        fresh.unpersist()
+    done = loaded_files(spark, root).select(F.col("file").alias("known"), "last_line")
+    fresh = (lines.join(done, F.col("file") == F.col("known"), "left")
+             .where("last_line is null or line_no > last_line").select(*lines.columns))
+    reached = fresh.groupBy("file").agg(F.max("line_no").alias("last_line"))
+    run_id = new_run_id()
+    reached.write.parquet(f"{root}/files/run={run_id}")
+    if spark.read.schema("file string, last_line bigint").parquet(f"{root}/files/run={run_id}").isEmpty():
+        return None
+    parse_edge_lines(fresh).write.parquet(f"{root}/edges/run={run_id}")
+    quarantine_edge_lines(fresh).write.parquet(f"{root}/quarantine/run={run_id}")
+    commit_run(spark, root, run_id)
+    return run_id
 
 
 def offered_files(lines: DataFrame, files: list[str]) -> DataFrame:

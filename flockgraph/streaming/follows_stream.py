@@ -2,12 +2,9 @@
 
 Each query is one stateful aggregation in update mode (state lives in the
 checkpoint folder, so a restart resumes where it stopped) whose updated keys
-are upserted into an ``UpsertLog`` table.  By default no watermark is set:
-late records must still count in their own day or hour, so state is kept per
-key for as long as the table itself.  Where the feed guarantees a bound on
-lateness, ``lateness`` (for example ``"41 days"``) sets an event-time
-watermark on ``followed_at`` so that state for closed days and hours is
-dropped; records later than the watermark are then ignored by Spark.  ``spark.sql.streaming.stateStore.providerClass``
+are upserted into an ``UpsertLog`` table.  No watermark is set: late records
+count in their own day or hour however late they are, so state is kept per key
+for as long as the table itself.  ``spark.sql.streaming.stateStore.providerClass``
 should name the RocksDB provider so that state stays off the JVM heap.
 """
 
@@ -84,21 +81,11 @@ def follower_counts_table(spark: SparkSession, root: str) -> DataFrame:
 DAILY_PAIRS_SCHEMA = "day date, src bigint, follows bigint, late bigint"
 
 
-def _with_lateness(follows: DataFrame, lateness: str | None) -> DataFrame:
-    dated = follows.where(F.col("followed_at").isNotNull())
-    return dated.withWatermark("followed_at", lateness) if lateness else dated
-
-
-def daily_pair_updates(follows: DataFrame, lateness: str | None = None) -> DataFrame:
+def daily_pair_updates(follows: DataFrame) -> DataFrame:
     """Per ``(day, src)``: rows and late rows; distinct followers come from the keys."""
     gap = F.unix_micros("seen_at") - F.unix_micros("followed_at")
     late = F.when(gap > F.lit(_LATE_MICROS), 1).otherwise(0)
-    dated = _with_lateness(follows, lateness)
-    if lateness:
-        day = F.window("followed_at", "1 day")["start"]
-        return (dated.groupBy(utc_date(day).alias("day"), "src")
-                .agg(F.count(F.lit(1)).alias("follows"), F.sum(late).cast("long").alias("late")))
-    return (dated
+    return (follows.where(F.col("followed_at").isNotNull())
             .groupBy(utc_date("followed_at").alias("day"), "src")
             .agg(F.count(F.lit(1)).alias("follows"), F.sum(late).cast("long").alias("late")))
 
@@ -107,8 +94,8 @@ def daily_sink(root: str) -> UpsertLog:
     return UpsertLog(f"{root}/table", ["day", "src"], ["follows", "late"])
 
 
-def run_daily_follows(follows: DataFrame, root: str, lateness: str | None = None) -> None:
-    _run(daily_pair_updates(follows, lateness), daily_sink(root), f"{root}/checkpoint")
+def run_daily_follows(follows: DataFrame, root: str) -> None:
+    _run(daily_pair_updates(follows), daily_sink(root), f"{root}/checkpoint")
 
 
 def daily_follows_table(spark: SparkSession, root: str) -> DataFrame:
@@ -125,11 +112,10 @@ def daily_follows_table(spark: SparkSession, root: str) -> DataFrame:
 HOURLY_SCHEMA = "hour timestamp, user_id bigint, gain bigint"
 
 
-def hourly_gain_updates(follows: DataFrame, lateness: str | None = None) -> DataFrame:
+def hourly_gain_updates(follows: DataFrame) -> DataFrame:
     """Per ``(hour, dst)``: rows in that event-time hour."""
-    dated = _with_lateness(follows, lateness)
-    hour = F.window("followed_at", "1 hour")["start"] if lateness else utc_hour("followed_at")
-    return (dated.groupBy(hour.alias("hour"), F.col("dst").alias("user_id"))
+    return (follows.where(F.col("followed_at").isNotNull())
+            .groupBy(utc_hour("followed_at").alias("hour"), F.col("dst").alias("user_id"))
             .agg(F.count(F.lit(1)).alias("gain")))
 
 
@@ -137,8 +123,8 @@ def hourly_sink(root: str) -> UpsertLog:
     return UpsertLog(f"{root}/table", ["hour", "user_id"], ["gain"])
 
 
-def run_hourly_gains(follows: DataFrame, root: str, lateness: str | None = None) -> None:
-    _run(hourly_gain_updates(follows, lateness), hourly_sink(root), f"{root}/checkpoint")
+def run_hourly_gains(follows: DataFrame, root: str) -> None:
+    _run(hourly_gain_updates(follows), hourly_sink(root), f"{root}/checkpoint")
 
 
 def hourly_top_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

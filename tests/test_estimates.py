@@ -72,6 +72,16 @@ def test_random_walk_pagerank_tracks_power_iteration(spark, small_dir):
     assert top[0] in best
 
 
+def test_random_walks_go_on_until_all_have_stopped(spark):
+    from flockgraph.operators import estimates
+
+    cycle = spark.range(1000).selectExpr("id AS src", "(id + 1) % 1000 AS dst")
+    visits = estimates.approx_pagerank(cycle, damping=0.95, walks_per_vertex=1).agg({"visits": "sum"}).first()[0]
+    assert visits == pytest.approx(1000 / 0.05, rel=0.1)
+    with pytest.raises(ValueError):
+        estimates.approx_pagerank(cycle, damping=1.0)
+
+
 def test_distinct_followers_sketch_method(spark, small_dir, exact):
     from flockgraph.operators import estimates
     from flockgraph.sources.tables import read_edges

@@ -57,47 +57,39 @@ def test_late_follows_boundary(spark):
     assert [(r[0], r[4]) for r in rows] == [(1, 86401), (1, None)]
 
 
-def test_snapshot_merge_order_does_not_matter(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    one = spark_rows(history.follow_edge_snapshot(df))
-    parts = [spark.createDataFrame([r], SCHEMA) for r in reversed(ROWS)]
-    state = None
-    for p in parts:
-        state = history.merge_snapshot_state(state, p)
-    assert spark_rows(history.snapshot_view(state)) == one
-    assert one[0][2] == 5 and one[0][5] == 7
+def test_snapshot_merge_order_does_not_matter(spark, scratch_dir):
+    want = spark_rows(history.follow_edge_snapshot(spark.createDataFrame(ROWS, SCHEMA)))
+    days = sorted({r[4].date() for r in ROWS})
+    for number, order in enumerate((days, days[::-1])):
+        store = history.snapshot_store(f"{scratch_dir}/{number}")
+        for day in order:
+            store.merge(spark.createDataFrame([r for r in ROWS if r[4].date() == day], SCHEMA))
+        assert spark_rows(history.snapshot_view(store.read(spark))) == want
 
 
-def test_incremental_counts_repeat_batch_is_noop(spark, scratch_dir):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    arrivals = incremental.arrival_batches(df)
-    root = scratch_dir + "/counts"
-    assert incremental.merge_arrivals(spark, arrivals, root)
-    assert not incremental.merge_arrivals(spark, arrivals, root)
-    assert sorted((r[0], r[1]) for r in incremental.current_counts(spark, root).collect()) == \
-        [(1, 1), (2, 5)]
-    incremental.compact(spark, root)
-    assert not incremental.merge_arrivals(spark, arrivals, root)
-    more = incremental.arrival_batches(spark.createDataFrame([(3, 2, 1, T, T + dt.timedelta(days=9))], SCHEMA))
-    assert incremental.merge_arrivals(spark, more, root)
-    assert sorted((r[0], r[1]) for r in incremental.current_counts(spark, root).collect()) == \
-        [(1, 1), (2, 6)]
-
-
-def test_snapshot_compaction_keeps_the_same_state(spark, scratch_dir):
+def test_stores_take_each_arrival_day_once(spark, scratch_dir):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    want = spark_rows(history.follow_edge_snapshot(df))
-    store = history.SnapshotStore(scratch_dir + "/snap")
-    for i, row in enumerate(ROWS[:3]):
-        store.merge_batch(spark.createDataFrame([row], SCHEMA), f"b{i}")
-    store.compact(spark)
-    for i, row in enumerate(ROWS[3:], start=3):
-        store.merge_batch(spark.createDataFrame([row], SCHEMA), f"b{i}")
-    store.merge_batch(spark.createDataFrame([ROWS[4]], SCHEMA), "b4")
-    assert spark_rows(history.snapshot_view(store.state(spark))) == want
-    store.compact(spark)
-    store.compact(spark)
-    assert spark_rows(history.snapshot_view(store.state(spark))) == want
+    later = spark.createDataFrame([(3, 2, 1, T, T + dt.timedelta(days=900))], SCHEMA)
+    for number, (store, view, whole) in enumerate([
+            (incremental.follower_count_store(f"{scratch_dir}/counts"), lambda d: d.select("user_id", "followers"),
+             lambda d: d.groupBy("dst").count()),
+            (history.snapshot_store(f"{scratch_dir}/snapshot"), history.snapshot_view,
+             history.follow_edge_snapshot)]):
+        assert store.merge(df) and not store.merge(df)
+        assert spark_rows(view(store.read(spark))) == spark_rows(whole(df))
+        store.compact(spark)
+        assert not store.merge(df) and store.merge(df.union(later))
+        store.compact(spark)
+        assert spark_rows(view(store.read(spark))) == spark_rows(whole(df.union(later)))
+        with pytest.raises(ValueError, match="was merged with 1 rows"):
+            store.merge(later.union(later))
+        assert store.read(spark)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_stored_queries_resume_in_the_same_folder(spark, odd_dir, scratch_dir):
+    for query, sql in CASES[-2:]:
+        for _ in range(2):
+            assert_same_rows(query(spark, odd_dir, root=f"{scratch_dir}/{query.__name__}"), sql, odd_dir)
 
 
 # Characters with the Unicode White_Space property (Python's isspace() adds the

@@ -50,11 +50,3 @@ def test_replayed_batch_is_written_once(spark, scratch_dir):
     sink.write_batch(second, 1)
     sink.write_batch(second, 1)
     assert spark_rows(sink.read(spark, fs.COUNTS_SCHEMA)) == [(1, 5), (2, 1)]
-
-
-def test_watermarked_daily_counts_match_when_nothing_is_too_late(spark, small_dir, scratch_dir):
-    follows = spark.read.parquet(os.path.join(small_dir, "follows.parquet"))
-    stream = fs.read_follows_stream(spark, os.path.join(small_dir, "follows.parquet"), follows.schema)
-    root = os.path.join(scratch_dir, "daily")
-    fs.run_daily_follows(stream, root, lateness="100000 days")
-    assert_same_rows(fs.daily_follows_table(spark, root), sr.STREAMING_DAILY_FOLLOWS_SQL, small_dir)

@@ -37,7 +37,7 @@ def df(spark, rows):
 
 
 @pytest.mark.parametrize("name", list(EDGE_CASES))
-@pytest.mark.parametrize("strategy", ["ordered", "shuffle", "broadcast"])
+@pytest.mark.parametrize("strategy", ["ordered", "shuffle"])
 def test_edge_cases(spark, name, strategy):
     rows, n_paths, n_closed, n_tri = EDGE_CASES[name]
     e = df(spark, rows)
@@ -56,13 +56,24 @@ def test_random_multigraphs_match_brute_force(spark):
         assert triangles.two_hop_paths(e).count() == len(paths)
         got = dict(spark_rows(triangles.triangles_per_vertex(e)))
         assert got == {k: v for k, v in per.items() if v > 0}
-        for strategy in ("ordered", "shuffle", "broadcast"):
+        for strategy in ("ordered", "shuffle"):
             assert triangles.count_triangles(e, strategy=strategy).first()[0] == len(closed) // 3
 
 
-def test_broadcast_falls_back_above_limit(spark):
-    e = df(spark, [(1, 2), (2, 3), (3, 1)])
-    assert triangles.count_triangles(e, strategy="broadcast", broadcast_limit=1).first()[0] == 1
+def test_huge_multiplicities_count_exactly(spark):
+    n = 300_001
+    counts = {(1, 1): n, (1, 2): n, (2, 1): n + 1, (2, 3): n + 3, (3, 1): n - 2}
+    per = {a: sum(counts.get((a, b), 0) * counts.get((b, c), 0) * counts.get((c, a), 0)
+                  for b in (1, 2, 3) for c in (1, 2, 3)) for a in (1, 2, 3)}
+    pairs = spark.createDataFrame([(*p, m) for p, m in counts.items()], "src bigint, dst bigint, m bigint")
+    total = triangles.third_of_trace(triangles.trace_of_pairs(pairs))
+    assert total.first()[0] == sum(per.values()) // 3 > 2 ** 53 // 3
+    assert dict(triangles.triangles_per_vertex_of_pairs(pairs).collect()) == per
+
+
+def test_many_repeats_of_a_closed_path(spark):
+    e = spark.range(130).selectExpr("1L AS src", "1L AS dst")
+    assert triangles.closed_two_hop_paths(e).count() == 130 ** 3
 
 
 def test_tiny_graph_thresholds(spark):
@@ -95,7 +106,7 @@ def test_matches_sql(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), sql, odd_dir)
 
 
-@pytest.mark.parametrize("strategy", ["shuffle", "broadcast"])
+@pytest.mark.parametrize("strategy", ["shuffle"])
 def test_strategies_agree_on_tables(spark, small_dir, strategy):
     got = tr.triangle_count(spark, small_dir, strategy=strategy)
     assert_same_rows(got, tr.TRIANGLE_COUNT_SQL, small_dir)
