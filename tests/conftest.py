@@ -48,7 +48,9 @@ def spark() -> SparkSession:
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state."
                        "RocksDBStateStoreProvider"))
-    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    builder = builder.config("spark.checkpoint.dir", scratch).config(
+        "spark.sql.warehouse.dir", f"{scratch}/warehouse")
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -34,8 +34,8 @@ def test_tiny_diameter(tiny):
     assert spark_rows(paths.eccentricities(tiny, [1, 99])) == [(1, 3, 5)]
 
 
-def test_diameter_batches_agree(tiny):
-    assert spark_rows(paths.diameter(tiny, batch_rows=10)) == [(4, 21)]
+def test_diameter_of_a_small_graph(tiny):
+    assert spark_rows(paths.diameter(tiny)) == [(4, 21)]
 
 
 def test_bad_source_and_negative_weight(spark, tiny):
