@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockgraph.operators.iterate import materialize
+
 
 def poisson_table(rate: Column) -> Column:
     """The cumulative Poisson probabilities at ``rate`` for 0, 1, 2, ... as an array.
@@ -72,7 +74,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 42) -> DataFrame:
     Draws go by ``doc_id`` and ``text``: rows that repeat both share their count.
     Rows of a source that ``rates`` lacks do not appear.  No rows give no rows.
     """
-    tables = rates.select(F.col("source").alias("_of"), poisson_table(F.col("rate")).alias("_sums"))
+    # written first, so that Spark knows their size and need not shuffle the documents by source
+    tables = materialize(rates, "source_rates").select(
+        F.col("source").alias("_of"), poisson_table(F.col("rate")).alias("_sums"))
     drawn = docs.drop("copy").join(tables, F.col("source").eqNullSafe(F.col("_of")))
     draw = uniform(seed, "doc_id", "text")
     times = F.aggregate("_sums", F.lit(0), lambda n, below: n + (below <= draw).cast("int"))
