@@ -60,15 +60,17 @@ def bucketed(df: DataFrame, key: str) -> Iterator[DataFrame]:
     """``df`` as a temporary table bucketed by ``key``, for the length of the block.
 
     A loop that joins the same large table by ``key`` every round then shuffles
-    only the other side.  The table lies in the warehouse, which all executors
-    share, and is dropped at the end of the block.
+    only the other side.  The table's files lie in the shared checkpoint storage
+    and go with it at the end of the block.
     """
     spark = df.sparkSession
-    name = f"flockgraph_{uuid.uuid4().hex}"
+    name, path = f"flockgraph_{uuid.uuid4().hex}", new_work_dir(spark, "bucketed")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # one file a bucket: each task writes its own
-    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key) \
+        .saveAsTable(name, path=path)
     try:
         yield spark.table(name)
     finally:
         spark.sql(f"DROP TABLE {name}")
+        release(spark, path)
