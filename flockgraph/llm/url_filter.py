@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockgraph.config import new_work_dir
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -82,8 +84,13 @@ def fit_url_model(urls: DataFrame, most: int = 4000, buckets: int = 1 << 14) ->
     try:
         if examples.select("blocked").distinct().count() < 2:
             return None
-        return LogisticRegression(featuresCol="_features", labelCol="blocked", regParam=0.01,
-                                  maxIter=50).fit(examples)
+        fitted = LogisticRegression(featuresCol="_features", labelCol="blocked", regParam=0.01,
+                                    maxIter=50).fit(examples)
+        # A fitted model refers to its session through its training summary, which may keep
+        # tasks from being sent out; a saved one holds the coefficients only.
+        path = new_work_dir(urls.sparkSession, "url_model")
+        fitted.save(path)
+        return LogisticRegressionModel.load(path)
     finally:
         examples.unpersist()
 
