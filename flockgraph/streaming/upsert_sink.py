@@ -6,8 +6,8 @@ a batch in a new folder (``<root>/updates/batch=<id>/attempt=<n>``) and then
 commits that attempt.  A replayed batch (same id after a restart) holds the
 same rows; readers take the newest committed attempt of each batch, so
 nothing is counted twice and no earlier files are touched.
-The table is read as, per key, the row of the latest committed batch; old
-batch folders can be compacted away without changing what readers see.
+The table is read as, per key, the row of the latest committed batch, in one
+scan over all batches.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ class UpsertLog:
         """``foreachBatch`` callback: saves this attempt at the batch, then commits it."""
         name = f"{batch_id:020d}"
         attempt = new_run_id()
-        (batch.select(*self.keys, *self.values)
+        (batch.select(*self.keys, *self.values, F.lit(batch_id).cast("bigint").alias("_batch"))
          .write.parquet(f"{self.root}/updates/batch={name}/attempt={attempt}"))
         commit_run(batch.sparkSession, self.root, f"{name}.{attempt}")
 
@@ -39,11 +39,8 @@ class UpsertLog:
         batches = latest_attempts(spark, self.root)
         if not batches:
             return spark.createDataFrame([], schema)
-        parts = [spark.read.parquet(f"{self.root}/updates/batch={b}/attempt={a}")
-                 .withColumn("_batch", F.lit(int(b))) for b, a in sorted(batches.items())]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        rows = spark.read.schema(f"{schema}, _batch bigint").parquet(
+            *[f"{self.root}/updates/batch={b}/attempt={a}" for b, a in sorted(batches.items())])
         latest = F.max_by(F.struct(*self.values), F.col("_batch")).alias("_v")
         return (rows.groupBy(*self.keys).agg(latest)
                 .select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values]))
