@@ -102,7 +102,13 @@ def test_reports_run(spark, small_dir):
     sets = {r["set_name"] for r in cr.kmeans_all_seed_sets(spark, small_dir).collect()}
     assert "profile" in sets and "with_blank" in sets
     members = cr.cluster_members(spark, small_dir)
-    assert members.count() == cr._counts(spark, small_dir).count()
+    handles = {r.user_id: r.handle for r in spark.read.parquet(f"{small_dir}/users.parquet").collect()}
+    counts = cr._counts(spark, small_dir)
+    centers = clustering.kmeans(clustering.weighted_points(counts), list(cr.HAND_PICKED_SEEDS)).final.centers
+    nearest = lambda n: min(range(len(centers)), key=lambda c: (abs(centers[c] - n), centers[c]))
+    want = [(r.user_id, r.followers, nearest(r.followers), centers[nearest(r.followers)], handles.get(r.user_id))
+            for r in counts.collect()]
+    assert sorted(map(tuple, members.collect()), key=lambda r: r[0]) == sorted(want, key=lambda r: r[0])
     rnd = cr.kmeans_random_start(spark, small_dir).collect()
     assert sum(r["size"] for r in rnd) == cr._counts(spark, small_dir).count()
 
