@@ -56,10 +56,10 @@ def release(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def bucketed(df: DataFrame, key: str) -> Iterator[DataFrame]:
-    """``df`` as a temporary table bucketed by ``key``, for the length of the block.
+def bucketed(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """``df`` as a temporary table bucketed by ``keys``, for the length of the block.
 
-    A loop that joins the same large table by ``key`` every round then shuffles
+    A loop that joins the same large table by ``keys`` every round then shuffles
     only the other side.  The table's files lie in the shared checkpoint storage
     and go with it at the end of the block.
     """
@@ -67,7 +67,7 @@ def bucketed(df: DataFrame, key: str) -> Iterator[DataFrame]:
     name, path = f"flockgraph_{uuid.uuid4().hex}", new_work_dir(spark, "bucketed")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # one file a bucket: each task writes its own
-    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key) \
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys) \
         .saveAsTable(name, path=path)
     try:
         yield spark.table(name)
