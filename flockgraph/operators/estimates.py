@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flockgraph.operators import triangles
 from flockgraph.operators.degrees import follower_counts, vertices
 from flockgraph.operators.iterate import materialize, materialize_observed
+from flockgraph.operators.numbering import in_order
 
 #: Relative standard error of the per-account distinct-follower sketch.  At
 #: 1% a 5% error is five standard errors away; small counts are counted
@@ -127,21 +128,8 @@ def _indexed_out_edges(edges: DataFrame) -> DataFrame:
     local numbers into global ones, so every source's out-edges occupy one
     contiguous index range.
     """
-    spark = edges.sparkSession
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (edges.select("src", "dst").repartitionByRange(n_parts, "src", "dst")
-              .sortWithinPartitions("src", "dst")
-              .withColumn("pid", F.spark_partition_id())
-              .withColumn("local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
-    ranged = materialize(ranged)
-    sizes = ranged.groupBy("pid").agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, total = {}, 0
-    for row in sorted(sizes, key=lambda r: r["pid"]):
-        offsets[row["pid"]] = total
-        total += row["n"]
-    offset_df = spark.createDataFrame(list(offsets.items()), "pid int, offset long")
-    return materialize(ranged.join(F.broadcast(offset_df), "pid")
-                       .select((F.col("offset") + F.col("local")).alias("g"), "src", "dst"))
+    numbered, _ = in_order(edges.select("src", "dst"), "src", "dst")
+    return materialize(numbered.select(F.col("no").alias("g"), "src", "dst"))
 
 
 def approx_pagerank(edges: DataFrame, damping: float = 0.85, walks_per_vertex: int = 4,
