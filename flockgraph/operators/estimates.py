@@ -76,17 +76,21 @@ def approx_follower_quantiles(edges: DataFrame, qs=(0.5, 0.9, 0.99, 0.999),
             .select(F.col("p.q").alias("q"), F.col("p.followers").cast("long").alias("followers")))
 
 
+#: Accounts whose counts the frequent-items sketch holds at a time.  Its counts are off by at
+#: most 3.5 / 2^20 of all rows, below a hundred-thousandth.
+TRACKED_ACCOUNTS = 500_000
+
+
 def approx_top_followed(edges: DataFrame, n: int = 100) -> DataFrame:
-    """``user_id, followers``: the n most followed accounts, ties to the smaller id.
+    """``user_id, followers``: the n most followed accounts in one pass, ties to the smaller id.
 
-    Spark's plan for this is already a bounded-memory single pass over the
-    edges: a partial hash aggregate in every task (spilling if it must), one
-    shuffle of per-task partial counts, and a top-k that keeps n rows per
-    task.  The counts are therefore exact, well inside any error allowance.
+    Every task keeps a frequent-items sketch of fixed size, so memory does not grow with
+    the number of accounts; with fewer accounts than it tracks, the counts are exact.
     """
-    counts = follower_counts(edges)
-    return (counts.orderBy(F.col("followers").desc(), F.col("user_id").asc()).limit(n)
-            .select("user_id", F.col("followers").cast("double").alias("followers")))
+    top = edges.agg(F.expr(f"approx_top_k(dst, {TRACKED_ACCOUNTS}, {TRACKED_ACCOUNTS})").alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("user_id"), F.col("t.count").cast("double").alias("followers"))
+            .orderBy(F.desc("followers"), "user_id").limit(n))
 
 
 def _keep_pair(p: float, seed: int):
