@@ -57,6 +57,8 @@ _PAGE_HEADER = {"header", "masthead"}
 #: An article is set aside for these names only, and the page's frame for none.
 _ASIDE_ARTICLES = {"comment", "comments", "reply", "replies", "related", "ad", "advert", "sponsored", "promo"}
 _FRAME = {"html", "body", "main"}
+#: Elements whose ids are names of boxes; other ids are mostly anchors, made of a heading's words.
+_BOXES = {"div", "ul", "ol", "table"}
 #: A host's texts that never vary count as template from this many pages on.
 _LEAST_PAGES = 5
 
@@ -83,10 +85,17 @@ class Element:
 
 
 def _key(tag: str, attributes: str) -> str:
-    names = [n.lower() for _, value in _ATTRIBUTE.findall(attributes) for n in _NAME.findall(value)]
+    """The tag and its names without digits, such as ``div has-sidebar #content``; ids begin with ``#``."""
+    names = [("#" if kind.lower() == "id" else "") + "-".join(words).lower()
+             for kind, value in _ATTRIBUTE.findall(attributes) for name in value.split()
+             if (words := _NAME.findall(name))]
     return " ".join([tag, *dict.fromkeys(names)])
 
 
+def _words(names: str) -> set[str]:
+    return set(re.split("[ #-]+", names))
+
+
 def _events(html: str) -> Iterator[tuple[str, str]]:
     """``("open", key)``, ``("close", "")``, ``("break", "")`` and ``("text", text)`` in page order.
 
@@ -189,56 +198,124 @@ def merge(a: Element, b: Element) -> Element:
                    a.text if a.text == b.text else None, a.size + b.size, fold(children))
 
 
+@lru_cache(maxsize=1 << 16)
 def _is_aside(key: str, in_article: bool) -> bool:
     tag, *names = key.split(" ")
-    if tag in _FRAME:
+    if tag in _FRAME or re.fullmatch("h[1-6]", tag):
         return False
     if tag == "article":
-        return not _ASIDE_ARTICLES.isdisjoint(names)
-    return (tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(names)
-            or not in_article and (tag == "header" or not _PAGE_HEADER.isdisjoint(names)))
+        return not _ASIDE_ARTICLES.isdisjoint(_words(" ".join(names)))
+    if tag not in _BOXES or "section" in names:
+        anchors = {n[1:] for n in names if n[0] == "#"}
+        if not anchors.isdisjoint(_ASIDE_ARTICLES if in_article else _ASIDE_NAMES):
+            return True
+        names = [n for n in names if n[0] != "#"]
+    words = _words(" ".join(names))
+    return (tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(words)
+            or not in_article and (tag == "header" or not _PAGE_HEADER.isdisjoint(words)))
+
+
+def _may_frame(key: str) -> bool:
+    """Whether an element set aside by its key could be the page's frame, such as ``has-sidebar`` or a form."""
+    tag, *names = key.split(" ")
+    return ((tag == "form" or tag not in _ASIDE_TAGS and tag != "article")
+            and _ASIDE_NAMES.isdisjoint(n.lstrip("#").split("-")[0] for n in names))
+
+
+def _has_prose(part: Element) -> bool:
+    return any(re.match("(p|h[1-6])( |$)", c.key) or _has_prose(c) for c in part.children)
+
 
+def _is_constant(part: Element) -> bool:
+    return part.text is not None and not part.optional and not part.repeated
 
-def _inside(top: Element, path: tuple[str, ...] = (), in_article: bool = False
-            ) -> Iterator[tuple[tuple[str, ...], Element]]:
-    """All elements below ``top`` with their paths, without those set aside."""
-    for child in top.children:
-        if not _is_aside(child.key, in_article):
-            own = (*path, child.key)
-            yield own, child
-            yield from _inside(child, own, in_article)
 
+class _Page:
+    """A wrapper's elements, and which of them are set aside.
 
-def article_place(wrapper: Element, pages: int) -> tuple[tuple[str, ...], frozenset[tuple[str, ...]]]:
-    """The path of the element that holds the article, and paths in it that are template.
+    An element that holds more text than all that is not set aside is the
+    page's frame and stays, if its key allows.  Texts that never vary do not count.
+    """
+
+    def __init__(self, wrapper: Element):
+        self.varies = wrapper.text is None
+        self.plain = self.weight(wrapper, lambda key: _is_aside(key, False))
+        self.frames: set[tuple[str, ...]] = set()
+        self.parts = list(self._walk(wrapper, (), False, False))
+
+    def weight(self, part: Element, without=lambda key: False) -> int:
+        """The length of the texts in an element that vary between pages."""
+        if self.varies and _is_constant(part):
+            return 0
+        return part.size - sum(c.size for c in part.children) + sum(
+            self.weight(c, without) for c in part.children if not without(c.key))
+
+    def _walk(self, top: Element, path: tuple[str, ...], in_article: bool, aside: bool
+              ) -> Iterator[tuple[tuple[str, ...], Element, bool]]:
+        """All elements below ``top`` with their paths, and whether they are set aside."""
+        for child in top.children:
+            own, hidden = (*path, child.key), aside
+            if not aside and _is_aside(child.key, in_article):
+                inner = self.weight(child, lambda key: _is_aside(key, False) and not _may_frame(key))
+                hidden = not (_may_frame(child.key) and inner > self.plain and _has_prose(child))
+                if not hidden:
+                    self.frames.add(own)
+                    self.plain += inner
+            yield own, child, hidden
+            yield from self._walk(child, own, in_article or child.key.split(" ")[0] in ("article", "main"), hidden)
+
+
+#: The path of the element that holds the article, paths never set aside, and paths that are template.
+Place = tuple[tuple[str, ...], frozenset[tuple[str, ...]], frozenset[tuple[str, ...]]]
+
+
+def article_place(wrapper: Element, pages: int) -> Place:
+    """Where the article is.
 
     That is the largest ``article`` element, else the largest ``main`` one, else
-    the smallest element with nearly all text and any headline.
+    the smallest element with nearly all text and any headline.  One within an
+    element set aside counts if it outweighs all text that is not set aside.
+    An unmarked article reaches from the first to the
+    last text that varies, with the headings before it.
     """
-    parts = list(_inside(wrapper))
-    path, top = (), wrapper
+    page = _Page(wrapper)
+    frames = frozenset(page.frames)
     for wanted in ("article", "main"):
-        if marked := [p for p in parts if wanted in p[1].key.split(" ") and p[1].size]:
-            path, top = max(marked, key=lambda p: p[1].size)
+        marked = [p for p in page.parts if wanted in _words(p[1].key) and p[1].size]
+        shown = [p for p in marked if not p[2]] or [
+            p for p in marked if not p[1].repeated and page.weight(p[1]) > page.plain]
+        if shown:
+            path, top, _ = max(shown, key=lambda p: p[1].size)
+            inside = [(own, part) for own, part, _ in page.parts if len(own) > len(path) and own[:len(path)] == path]
+            template = {own for own, part in inside if part.size and _is_constant(part)}
+            template -= {own for own, part in inside if not _is_constant(part)}
+            return path, frames, frozenset(template if pages >= _LEAST_PAGES and top.text is None else ())
+    path, top = (), wrapper
+    hidden = {own for own, _, aside in page.parts if aside}
+    while kids := [c for c in top.children if c.size and (*path, c.key) not in hidden]:
+        largest = max(kids, key=lambda c: c.size)
+        if (largest.size < 0.8 * sum(c.size for c in kids) or largest.repeated or not largest.children
+                or any(re.match("h[1-3]( |$)", c.key) for c in kids if c is not largest)):
             break
-    else:
-        while kids := [c for c in top.children if c.size and not _is_aside(c.key, False)]:
-            largest = max(kids, key=lambda c: c.size)
-            if (largest.size < 0.8 * sum(c.size for c in kids) or largest.repeated or not largest.children
-                    or any(re.match("h[1-3]( |$)", c.key) for c in kids if c is not largest)):
-                break
-            path, top = (*path, largest.key), largest
-    fixed, varied = set(), set()
+        path, top = (*path, largest.key), largest
+    template: set[tuple[str, ...]] = set()
     if pages >= _LEAST_PAGES and top.text is None:
-        for own, part in _inside(top, path, True):
-            same = part.text and not part.optional and not part.repeated
-            (fixed if same else varied).add(own)
-    return path, frozenset(fixed - varied)
-
-
-def main_text(html: str, place: tuple[tuple[str, ...], frozenset[tuple[str, ...]]]) -> str:
+        inside = [(own, part) for own, part, aside in page.parts
+                  if not aside and len(own) > len(path) and own[:len(path)] == path]
+        varied = [n for n, (_, part) in enumerate(inside)
+                  if not _is_constant(part) and all(map(_is_constant, part.children))]
+        if varied:
+            around = inside[:varied[0]] + inside[varied[-1] + 1:]
+            template = {own for own, part in around if part.size and _is_constant(part)
+                        and not re.match("h[2-6]( |$)", part.key)}
+            template -= {own for own, part in inside if not _is_constant(part)}
+            template -= {own for own, _ in inside[varied[0]:varied[-1] + 1]}
+    return path, frames, frozenset(template)
+
+
+def main_text(html: str, place: Place) -> str:
     """The article's blocks, one a line, of a page that the place fits; else an empty text."""
-    path, template = place
+    path, frames, template = place
     blocks: list[str] = []
     block: list[str] = []
     keys: list[str] = []  # of the open elements that are not inline
@@ -260,7 +337,8 @@ def main_text(html: str, place: tuple[tuple[str, ...], frozenset[tuple[str, ...]
             keys.append(value)
             if not inside and tuple(keys) == path:
                 inside, began = True, len(keys)
-            elif aside is None and (_is_aside(value, inside and bool(path)) or tuple(keys) in template):
+            elif inside and aside is None and (_is_aside(value, bool(path)) and tuple(keys) not in frames
+                                               or tuple(keys) in template):
                 aside = len(keys)
         elif kind == "close":
             if inline.pop():
@@ -278,7 +356,7 @@ def main_text(html: str, place: tuple[tuple[str, ...], frozenset[tuple[str, ...]
 
 
 @lru_cache(maxsize=4096)
-def _place(wrapper: str, pages: int) -> tuple[tuple[str, ...], frozenset[tuple[str, ...]]]:
+def _place(wrapper: str, pages: int) -> Place:
     return article_place(Element.load(json.loads(wrapper)), pages)
 
 
