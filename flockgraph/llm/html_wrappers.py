@@ -7,6 +7,7 @@ group, and differing texts become slots.  The result is a regular expression
 without unions, the host's wrapper (after Crescenzi et al., "RoadRunner", 2001).
 It tells the part that holds the articles from the template around it: texts
 that never vary, and elements whose tag or class names a menu, an advert and so on.
+What stands in a marked article is kept even if all pages of the host have it.
 
 Wrappers merge in any grouping, so each task aligns the pages it reads, and only
 these partial wrappers, a few kilobytes each, are shuffled by host.
@@ -59,7 +60,7 @@ _ASIDE_ARTICLES = {"comment", "comments", "reply", "replies", "related", "ad", "
 _FRAME = {"html", "body", "main"}
 #: Elements whose ids are names of boxes; other ids are mostly anchors, made of a heading's words.
 _BOXES = {"div", "ul", "ol", "table"}
-#: A host's texts that never vary count as template from this many pages on.
+#: Texts around an unmarked article that never vary count as template from this many pages of a host on.
 _LEAST_PAGES = 5
 
 
@@ -275,7 +276,7 @@ def article_place(wrapper: Element, pages: int) -> Place:
     That is the largest ``article`` element, else the largest ``main`` one, else
     the smallest element with nearly all text and any headline.  One within an
     element set aside counts if it outweighs all text that is not set aside.
-    An unmarked article reaches from the first to the
+    A marked article is kept whole; an unmarked one reaches from the first to the
     last text that varies, with the headings before it.
     """
     page = _Page(wrapper)
@@ -285,11 +286,7 @@ def article_place(wrapper: Element, pages: int) -> Place:
         shown = [p for p in marked if not p[2]] or [
             p for p in marked if not p[1].repeated and page.weight(p[1]) > page.plain]
         if shown:
-            path, top, _ = max(shown, key=lambda p: p[1].size)
-            inside = [(own, part) for own, part, _ in page.parts if len(own) > len(path) and own[:len(path)] == path]
-            template = {own for own, part in inside if part.size and _is_constant(part)}
-            template -= {own for own, part in inside if not _is_constant(part)}
-            return path, frames, frozenset(template if pages >= _LEAST_PAGES and top.text is None else ())
+            return max(shown, key=lambda p: p[1].size)[0], frames, frozenset()
     path, top = (), wrapper
     hidden = {own for own, _, aside in page.parts if aside}
     while kids := [c for c in top.children if c.size and (*path, c.key) not in hidden]:
