@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockgraph.config import new_work_dir
-from flockgraph.llm.chunk_bpe import bpe_encode
+from flockgraph.llm.chunk_bpe import bpe_decode, bpe_encode
 from flockgraph.llm.corpus_queries import tokenizer_file
 from flockgraph.llm.quality_rules import keep_good
 from flockgraph.llm.secret_scan import SecretLedger, find_secrets, redact
@@ -45,8 +45,10 @@ def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of each document, and whether they decode to its text."""
-    return bpe_encode(docs.select("doc_id", "text"), tokenizer_file()).select("doc_id", "ids")
+    """The token ids of each document, and whether they decode to its text (null counts as empty)."""
+    tokens = bpe_encode(docs.select("doc_id", "text"), tokenizer_file())
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return tokens.select("doc_id", "ids", (bpe_decode(F.col("ids"), tokenizer_file()) == text).alias("decodes"))
 
 
 STAGES = [

@@ -106,3 +106,12 @@ def test_pipeline_on_odd_and_empty_documents(spark, odd_dir):
     assert corpus_pipeline.encode(spark, docs.limit(0), odd_dir).count() == 0
     tokens = corpus_pipeline.run(spark, odd_dir)
     assert tokens.count() > 300 and tokens.where("size(ids) = 0").count() == 0
+
+
+def test_pipeline_tells_whether_tokens_decode_to_the_text(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "caf\u00e9  \n x"), (2, ""), (3, None)], "doc_id bigint, text string")
+    assert {r.doc_id: r.decodes for r in corpus_pipeline.encode(spark, docs, "").collect()} == {
+        1: True, 2: True, 3: True}
+    monkeypatch.setattr(corpus_pipeline, "bpe_decode", lambda ids, path: F.lit(""))
+    assert {r.doc_id: r.decodes for r in corpus_pipeline.encode(spark, docs, "").collect()} == {
+        1: False, 2: True, 3: True}
