@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from flockgraph.operators.iterate import materialize
 
+#: NumPy draws from fewer rows than this only.
+_NUMPY_TOTAL = 1_000_000_000
+
 
 def target_sizes(rows: int, shards: int, block_rows: int) -> np.ndarray:
     """Rows of each block, shard by shard: an array of ``shards`` lines.
@@ -29,6 +32,39 @@ def target_sizes(rows: int, shards: int, block_rows: int) -> np.ndarray:
     return np.array([even(int(n), blocks) for n in even(rows, shards)])
 
 
+def draw_hypergeometric(random: np.random.Generator, good: int, bad: int, drawn: int) -> int:
+    """How many of ``drawn`` rows, taken from ``good`` and ``bad`` ones without replacement, are good.
+
+    Inverts the distribution around its mode.  Probabilities follow from their
+    ratios to the mode's, so they stay exact for any number of rows; what lies
+    beyond the range is rarer than the smallest step of a random number.
+    """
+    total = good + bad
+    low, high = max(0, drawn - bad), min(good, drawn)
+    mode = min(high, max(low, (drawn + 1) * (good + 1) // (total + 2)))
+    width = int(12 * (drawn * (good / total) * (bad / total)) ** 0.5) + 60
+    low, high = max(low, mode - width), min(high, mode + width)
+    k = np.arange(low, high, dtype=np.float64)
+    ratio = (good - k) * (drawn - k) / ((k + 1) * (bad - drawn + k + 1))  # of k + 1 to k
+    at = mode - low
+    weights = np.concatenate([np.cumprod(1 / ratio[:at][::-1])[::-1], [1.0], np.cumprod(ratio[at:])])
+    sums = np.cumsum(weights)
+    return low + int(np.searchsorted(sums, random.random() * sums[-1], side="right"))
+
+
+def _deal(random: np.random.Generator, left: np.ndarray, rows: int) -> np.ndarray:
+    """How many of ``rows`` go to each target with ``left`` free places."""
+    total = int(left.sum())
+    if total < _NUMPY_TOTAL:
+        return random.multivariate_hypergeometric(left, rows, method="marginals")
+    if len(left) == 1:
+        return np.array([rows])
+    half = len(left) // 2
+    good = int(left[:half].sum())
+    first = draw_hypergeometric(random, good, total - good, rows)
+    return np.concatenate([_deal(random, left[:half], first), _deal(random, left[half:], rows - first)])
+
+
 def communication_matrix(sources: list[int], targets: np.ndarray, seed: int) -> np.ndarray:
     """How many rows go from each source (a line) to each target, drawn at random.
 
@@ -37,7 +73,7 @@ def communication_matrix(sources: list[int], targets: np.ndarray, seed: int) ->
     random, left = np.random.default_rng([seed, 0]), targets.astype(np.int64).copy()
     matrix = np.zeros((len(sources), len(left)), dtype=np.int64)
     for line, rows in zip(matrix, sources, strict=True):
-        line[:] = random.multivariate_hypergeometric(left, rows, method="marginals")
+        line[:] = _deal(random, left, rows)
         left -= line
     return matrix
 

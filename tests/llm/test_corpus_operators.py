@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flockgraph.llm.corpus_queries import URL_RULES, mixed_documents
-from flockgraph.llm.sharding import communication_matrix, shuffle_to_shards, target_sizes
+from flockgraph.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_to_shards, target_sizes
 from flockgraph.llm.source_mixing import mix_sources, poisson_table, source_rates
 from flockgraph.llm.url_filter import judge_urls
 
@@ -29,6 +29,24 @@ def test_communication_matrix_keeps_both_margins():
     assert matrix.sum(axis=1).tolist() == [50, 0, 53] and (matrix.sum(axis=0) == sizes.ravel()).all()
 
 
+def test_communication_matrix_of_billions_of_rows():
+    sources, targets = [2_000_000_000, 5, 0, 1_500_000_000, 999_999_995], np.full(9, 500_000_000)
+    matrix = communication_matrix(sources, targets, seed=1)
+    assert matrix.sum(axis=1).tolist() == sources and (matrix.sum(axis=0) == targets).all()
+    expected = np.outer(sources, targets) / sum(sources)
+    assert (matrix >= 0).all() and (abs(matrix - expected) <= 6 * np.sqrt(expected) + 5).all()
+
+
+@pytest.mark.parametrize("good, bad, drawn", [(7, 5, 6), (3, 90, 50), (90, 3, 91), (0, 4, 2), (4, 0, 2), (5, 5, 0)])
+def test_hypergeometric_draws_follow_the_distribution(good, bad, drawn):
+    random, draws = np.random.default_rng(3), 20_000
+    found = Counter(draw_hypergeometric(random, good, bad, drawn) for _ in range(draws))
+    want = {k: math.comb(good, k) * math.comb(bad, drawn - k) / math.comb(good + bad, drawn)
+            for k in range(max(0, drawn - bad), min(good, drawn) + 1)}
+    assert found.keys() <= want.keys()
+    assert all(abs(found[k] - draws * p) <= 5 * math.sqrt(draws * p * (1 - p)) + 1 for k, p in want.items())
+
+
 @pytest.mark.parametrize("block_rows", [50_000, 7])
 def test_shards_hold_all_rows_in_gapless_slots(spark, block_rows):
     docs = _documents(spark, [(i % 90, "s") for i in range(101)]).repartition(5)  # with repeated rows
