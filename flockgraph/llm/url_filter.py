@@ -75,11 +75,13 @@ def _features(urls: DataFrame, host: Column, path: Column, buckets: int) -> Data
 def fit_url_model(urls: DataFrame, most: int = 4000, buckets: int = 1 << 14) -> LogisticRegressionModel | None:
     """Learns from ``host, path, blocked`` (1.0 or 0.0).
 
-    Uses at most ``most`` different examples, chosen by hash.  Returns nothing
-    if they do not hold both labels.
+    Uses at most ``most`` different examples, up to half of them of each label,
+    chosen by hash.  Returns nothing if there are none of one label.
     """
-    sample = (urls.where("blocked is not null").select("host", "path", "blocked").distinct()
-              .orderBy(F.xxhash64("host", "path"), "host", "path", "blocked").limit(most))
+    allowed, blocked = [
+        urls.where(F.col("blocked") == label).select("host", "path", "blocked").distinct()
+        .orderBy(F.xxhash64("host", "path"), "host", "path").limit(most // 2) for label in (0.0, 1.0)]
+    sample = allowed.union(blocked)
     examples = _features(sample, F.col("host"), F.col("path"), buckets).select("_features", "blocked").cache()
     try:
         if examples.select("blocked").distinct().count() < 2:

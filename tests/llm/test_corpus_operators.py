@@ -13,7 +13,7 @@ import corpus_pipeline
 from flockgraph.llm.corpus_queries import URL_RULES, mixed_documents
 from flockgraph.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_to_shards, target_sizes
 from flockgraph.llm.source_mixing import mix_sources, poisson_table, source_rates
-from flockgraph.llm.url_filter import judge_urls
+from flockgraph.llm.url_filter import fit_url_model, judge_urls
 
 SCHEMA = "doc_id bigint, text string, source string, shard string, copy string"
 
@@ -116,6 +116,11 @@ def test_url_rules_and_model(spark):
     assert judge_urls(pages.limit(0), URL_RULES).count() == 0
 
 
+def test_url_model_learns_from_rare_labels(spark):
+    rows = [("good.com", f"/{i}", 0.0) for i in range(3000)] + [("bad.net", "/x", 1.0)]
+    assert fit_url_model(spark.createDataFrame(rows, "host string, path string, blocked double"), most=100)
+
+
 def test_pipeline_on_odd_and_empty_documents(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
