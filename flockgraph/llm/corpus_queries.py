@@ -15,13 +15,16 @@ from flockgraph.config import new_work_dir
 from flockgraph.llm.chunk_bpe import bpe_decode, bpe_encode
 from flockgraph.llm.compression_quality import fit_compression
 from flockgraph.llm.embedding_links import embedding_components
+from flockgraph.llm.hard_negatives import mine_hard_negatives
 from flockgraph.llm.html_wrappers import extract_main_text
 from flockgraph.llm.quality_rules import judge_counts, text_counts
 from flockgraph.llm.secret_scan import RULES, SecretLedger, find_secrets
 from flockgraph.llm.sharding import shuffle_to_shards
 from flockgraph.llm.simhash_dedup import simhash_components
 from flockgraph.llm.source_mixing import mix_sources, source_rates
+from flockgraph.llm.tree_bpe import decode_ranked, encode_ranked
 from flockgraph.llm.url_filter import UrlRule, judge_urls
+from flockgraph.llm.whitening import fit_whitening
 from flockgraph.operators.iterate import materialize
 from flockgraph.sources.tables import read_table
 
@@ -40,6 +43,21 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def rank_file() -> str:
+    """The same vocabulary as ranks."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def whole_numbers(vectors: DataFrame, scale: int, offset: int = 0) -> DataFrame:
+    """Valid rows of ``embeddings`` with ``vector``: each component times ``scale``, rounded down, plus ``offset``.
+
+    Rows whose embedding is null, or holds a null or non-finite component, are left out.
+    """
+    valid = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    return vectors.where(valid).withColumn("vector", F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * scale) + offset)).drop("embedding")
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in eight shards of a uniformly random order, with text digests."""
     sharded = shuffle_to_shards(read_table(spark, tables_dir, "documents"), shards=8)
@@ -126,3 +144,39 @@ def document_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = materialize(docs.select("doc_id", text_counts(F.col("text")).alias("counts")), "text_counts")
     return judge_counts(counted).select("doc_id", *[f"counts.{name}" for name in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good")])
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding along the 16 leading principal components, one component a row.
+
+    Embeddings are put on a grid of 1/64 first, so that counts, sums and deviations are exact.
+    """
+    vectors = whole_numbers(read_table(spark, tables_dir, "embeddings"), scale=64, offset=1_000_000)
+    model = fit_whitening(vectors.select("vector"), components=16)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, "
+                                         "whitened double, explained double, identity_error double")
+    explained = F.lit((model.variances / model.total).tolist() if model.total else []).cast("array<double>")
+    return vectors.select("vec_id", model.deviation(F.col("vector")).try_cast("bigint").alias("deviation"),
+                          F.posexplode(model.whiten(F.col("vector"))).alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def document_ranked_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of each document by the rank file, with digests of the ids and of the decoded bytes."""
+    path = rank_file()
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", encode_ranked(F.col("text"), path).alias("ids")).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode_ranked(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, by labels of which every seventh is made wrong.
+
+    The wrong labels stand for the noise of real ones.
+    """
+    vectors = whole_numbers(read_table(spark, tables_dir, "embeddings"), scale=256)
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", noisy), is_anchor=F.col("vec_id") % 100 == 0)
