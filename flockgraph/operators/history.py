@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flockgraph.functions.calendar import utc_month
 from flockgraph.operators.incremental import ArrivalStore
+from flockgraph.operators.iterate import materialize
 
 
 def _pair_state(follows: DataFrame) -> DataFrame:
@@ -77,3 +78,27 @@ def monthly_follow_growth(follows: DataFrame) -> DataFrame:
                     "followers", "followed")
             .withColumn("cumulative_pairs",
                         F.sum("new_pairs").over(running).cast("long")))
+
+
+def followers_at_follow(follows: DataFrame) -> DataFrame:
+    """``src, dst, followed_at, followers_before`` for each dated follow record.
+
+    ``followers_before`` counts the accounts other than ``dst`` that had followed it
+    earlier; each counts from its first follow on, and follows at the same instant do
+    not count for each other.
+
+    Records are dealt out by followed account and time, so a much-followed account spans
+    many tasks; each counts its own stretch and adds the total of the stretches before.
+    """
+    rows = follows.where("followed_at IS NOT NULL").select(
+        "src", "dst", "followed_at", F.unix_micros("followed_at").alias("at"), F.lit(0).alias("gained"))
+    firsts = rows.where("src != dst").groupBy("src", "dst").agg(F.min("at").alias("at"), F.lit(1).alias("gained"))
+    dealt = materialize(rows.unionByName(firsts, allowMissingColumns=True).repartitionByRange("dst", "at")
+                        .withColumn("stretch", F.spark_partition_id()), "follow_times")
+    earlier = Window.partitionBy("dst", "stretch").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("dst").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (dealt.groupBy("dst", "stretch").agg(F.sum("gained").alias("total"))
+              .select("dst", "stretch", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("so_far")))
+    return (dealt.withColumn("here", F.coalesce(F.sum("gained").over(earlier), F.lit(0))).where("gained = 0")
+            .join(totals, ["dst", "stretch"])
+            .select("src", "dst", "followed_at", (F.col("here") + F.col("so_far")).alias("followers_before")))

@@ -20,6 +20,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from flockgraph.config import new_work_dir
 
@@ -55,22 +57,65 @@ def release(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+#: Rows that a bucket should hold on large and on small inputs.
+_BUCKET_ROWS, _LEAST_ROWS = 4_000_000, 50_000
+
+
+class BucketedLinks:
+    """Links in buckets by one end; those of a hot account lie in several.
+
+    ``join`` takes its arguments as ``DataFrame.join`` does.  The other side needs one
+    row for each key, and only it is shuffled.
+    """
+
+    def __init__(self, stored: DataFrame, hot: DataFrame | None):
+        self._stored, self._hot = stored, hot
+        self.table = stored if hot is None else stored.drop("_part")
+
+    def join(self, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+        if self._hot is None:
+            return self._stored.join(other, on, how)
+        keys = [on] if isinstance(on, str) else on
+        # a hot key's row goes to each of its parts; there are at most two hot keys a bucket
+        parts = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+        copies = other.join(F.broadcast(self._hot), keys, "left").withColumn("_part", parts).drop("_parts")
+        return self._stored.join(copies, [*keys, "_part"], how).drop("_part")
+
+
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """How many buckets suit a table: by its size, not by the session's shuffle width."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    busy = min(-(-rows // _LEAST_ROWS), spark.sparkContext.defaultParallelism)
+    return max(1, min(max(busy, -(-rows // _BUCKET_ROWS)), most))
+
+
 @contextmanager
-def bucketed(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
+def bucketed(df: DataFrame, *keys: str) -> Iterator[BucketedLinks]:
     """``df`` as a temporary table bucketed by ``keys``, for the length of the block.
 
     A loop that joins the same large table by ``keys`` every round then shuffles
-    only the other side.  The table's files lie in the shared checkpoint storage
-    and go with it at the end of the block.
+    only the other side.  A key with more than half a bucket's share of the rows is
+    spread over several buckets.  ``df`` is read more than once, so it should be a
+    stored table.  The files lie in the shared checkpoint storage and go at the end
+    of the block.
     """
     spark = df.sparkSession
     name, path = f"flockgraph_{uuid.uuid4().hex}", new_work_dir(spark, "bucketed")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.count()
+    buckets, hot, by = bucket_count(spark, rows), None, list(keys)
+    if buckets > 1:
+        share = rows / buckets / 2
+        large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > share).select(
+            *keys, F.ceil(F.col("n") / share).cast("int").alias("_parts")).collect()
+        if large:
+            hot = spark.createDataFrame(large, df.select(*keys).schema.add("_parts", IntegerType()))
+            part = F.pmod(F.xxhash64(*df.columns), F.coalesce("_parts", F.lit(1))).cast("int")
+            df = df.join(F.broadcast(hot), by, "left").withColumn("_part", part).drop("_parts")
+            by.append("_part")
     # one file a bucket: each task writes its own
-    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys) \
-        .saveAsTable(name, path=path)
+    df.repartition(buckets, *by).write.bucketBy(buckets, *by).sortBy(*by).saveAsTable(name, path=path)
     try:
-        yield spark.table(name)
+        yield BucketedLinks(spark.table(name), hot)
     finally:
         spark.sql(f"DROP TABLE {name}")
         release(spark, path)

@@ -33,10 +33,10 @@ def pagerank_by_year(follows: DataFrame, rounds: int = 10, damping: float = 1.0)
         return F.create_map(*[F.lit(x) for y in years for x in (y, values[y])])[F.col("year")]
 
     lost = [F.sum(F.when((F.col("year") == y) & F.col("dead_end"), F.col("rank"))).alias(str(y)) for y in years]
-    with bucketed(shares, "year", "src") as links:
+    with bucketed(materialize(shares), "year", "src") as links:
         ends = F.explode(F.array(F.struct(F.col("src").alias("id"), F.lit(False).alias("dead_end")),
                                  F.struct(F.col("dst").alias("id"), F.lit(True).alias("dead_end"))))
-        nodes = materialize(links.select("year", ends.alias("e")).groupBy("year", F.col("e.id").alias("id"))
+        nodes = materialize(links.table.select("year", ends.alias("e")).groupBy("year", F.col("e.id").alias("id"))
                             .agg(F.min("e.dead_end").alias("dead_end")), "yearly_nodes")
         n = {r["year"]: r["count"] for r in nodes.groupBy("year").count().collect()}
         ranks, path, dangling = materialize_observed(

@@ -27,6 +27,22 @@ def monthly_follow_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_follow_growth(read_follows(spark, tables_dir))
 
 
+FOLLOWERS_AT_FOLLOW_SQL = """
+WITH r AS (SELECT src, dst, followed_at FROM follows WHERE followed_at IS NOT NULL),
+     e AS (SELECT dst, min(followed_at) AS moment, 1 AS gained FROM r WHERE src <> dst GROUP BY src, dst),
+     t AS (SELECT dst, moment, sum(gained) AS gained FROM (
+               SELECT * FROM e UNION ALL SELECT dst, followed_at, 0 FROM r) GROUP BY dst, moment),
+     c AS (SELECT dst, moment, sum(gained) OVER (PARTITION BY dst ORDER BY moment) - gained AS before FROM t)
+SELECT r.src, r.dst, r.followed_at, c.before::BIGINT AS followers_before
+FROM r JOIN c ON c.dst = r.dst AND c.moment = r.followed_at
+"""
+
+
+def followers_at_follow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many followers an account already had at each follow."""
+    return history.followers_at_follow(read_follows(spark, tables_dir))
+
+
 FOLLOW_EDGE_SNAPSHOT_SQL = """
 SELECT src, dst, count(*) AS records, min(followed_at) AS first_followed_at,
        max(seen_at) AS last_seen_at,
