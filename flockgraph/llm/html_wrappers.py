@@ -5,9 +5,9 @@ texts) are aligned one after the other: what matches stays, a part that some
 pages lack becomes optional, neighbours of the same kind become a repeated
 group, and differing texts become slots.  The result is a regular expression
 without unions, the host's wrapper (after Crescenzi et al., "RoadRunner", 2001).
-It tells the part that holds the articles from the template around it: texts
-that never vary, and elements whose tag or class names a menu, an advert and so on.
-What stands in a marked article is kept even if all pages of the host have it.
+It tells where the articles stand: in the part with most of the text that varies.
+Within that part only elements whose tag or class names a menu, an advert and so on
+are set aside; texts stay even if all pages of the host have them.
 
 Wrappers merge in any grouping, so each task aligns the pages it reads, and only
 these partial wrappers, a few kilobytes each, are shuffled by host.
@@ -34,7 +34,7 @@ from flockgraph.operators.iterate import materialize
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*)>"""
     r"|<[!?][^>]*>", re.I | re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -47,21 +47,28 @@ _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 _SIBLINGS = ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"})
 _CONTAINERS = {"ul", "ol", "dl", "table", "select"}
 
-#: Elements, and words in classes, ids and roles, that hold no part of an article.
+#: Elements, and names in classes, ids and roles, that hold no part of an article.
 _ASIDE_TAGS = set("head nav footer aside form button select dialog menu object svg canvas video audio".split())
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies "
     "consent notice notices alert popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs sidebar "
     "footer contentinfo complementary comment comments disqus reply replies respond related recommended share "
     "sharing social subscribe newsletter signup login search toolbar pagination pager".split())
+#: Words that say nothing by themselves: ``related-posts`` is a name like ``related``, ``related-work`` is not.
+_PLAIN_WORDS = set(
+    "area bar block body bottom box button buttons container content footer form global group head header holder "
+    "icon icons inner item items left link links list main message outer page panel post posts primary right row "
+    "secondary section site story text title top unit widget widgets wrap wrapper".split())
 _PAGE_HEADER = {"header", "masthead"}
 #: An article is set aside for these names only, and the page's frame for none.
 _ASIDE_ARTICLES = {"comment", "comments", "reply", "replies", "related", "ad", "advert", "sponsored", "promo"}
 _FRAME = {"html", "body", "main"}
 #: Elements whose ids are names of boxes; other ids are mostly anchors, made of a heading's words.
 _BOXES = {"div", "ul", "ol", "table"}
-#: Texts around an unmarked article that never vary count as template from this many pages of a host on.
-_LEAST_PAGES = 5
+#: Elements whose text runs on through the inline elements in them, whatever these are called.
+_PROSE = re.compile("(p|h[1-6]|li|d[dt]|t[dh]|blockquote|pre|figcaption|caption|address|summary)( |$)")
+#: Different children of an element beyond which their order tells no more.
+_MOST_CHILDREN = 64
 
 
 class Element:
@@ -93,8 +100,10 @@ def _key(tag: str, attributes: str) -> str:
     return " ".join([tag, *dict.fromkeys(names)])
 
 
-def _words(names: str) -> set[str]:
-    return set(re.split("[ #-]+", names))
+def _means(name: str, wanted: set[str]) -> bool:
+    """Whether a whole name, such as ``cookie-notice``, says no more than words of ``wanted`` do."""
+    words = set(name.lstrip("#").split("-"))
+    return not words.isdisjoint(wanted) and words <= wanted | _PLAIN_WORDS
 
 
 def _events(html: str) -> Iterator[tuple[str, str]]:
@@ -181,6 +190,13 @@ def fold(children: list[Element]) -> list[Element]:
             folded[-2].repeated = folded[-1].repeated = True
         else:
             folded.append(child)
+    if len(folded) > _MOST_CHILDREN:
+        # a repeated group of optional elements fits them in any order
+        kinds: dict[str, Element] = {}
+        for child in folded:
+            kinds[child.key] = merge(kinds[child.key], child) if child.key in kinds else child
+            kinds[child.key].optional = kinds[child.key].repeated = True
+        folded = list(kinds.values())
     return folded
 
 
@@ -205,15 +221,14 @@ def _is_aside(key: str, in_article: bool) -> bool:
     if tag in _FRAME or re.fullmatch("h[1-6]", tag):
         return False
     if tag == "article":
-        return not _ASIDE_ARTICLES.isdisjoint(_words(" ".join(names)))
+        return any(_means(n, _ASIDE_ARTICLES) for n in names)
     if tag not in _BOXES or "section" in names:
         anchors = {n[1:] for n in names if n[0] == "#"}
         if not anchors.isdisjoint(_ASIDE_ARTICLES if in_article else _ASIDE_NAMES):
             return True
         names = [n for n in names if n[0] != "#"]
-    words = _words(" ".join(names))
-    return (tag in _ASIDE_TAGS or not _ASIDE_NAMES.isdisjoint(words)
-            or not in_article and (tag == "header" or not _PAGE_HEADER.isdisjoint(words)))
+    return (tag in _ASIDE_TAGS or any(_means(n, _ASIDE_NAMES) for n in names)
+            or not in_article and (tag == "header" or any(_means(n, _PAGE_HEADER) for n in names)))
 
 
 def _may_frame(key: str) -> bool:
@@ -266,27 +281,25 @@ class _Page:
             yield from self._walk(child, own, in_article or child.key.split(" ")[0] in ("article", "main"), hidden)
 
 
-#: The path of the element that holds the article, paths never set aside, and paths that are template.
-Place = tuple[tuple[str, ...], frozenset[tuple[str, ...]], frozenset[tuple[str, ...]]]
+#: The path of the element that holds the article, and paths never set aside.
+Place = tuple[tuple[str, ...], frozenset[tuple[str, ...]]]
 
 
-def article_place(wrapper: Element, pages: int) -> Place:
+def article_place(wrapper: Element) -> Place:
     """Where the article is.
 
     That is the largest ``article`` element, else the largest ``main`` one, else
     the smallest element with nearly all text and any headline.  One within an
     element set aside counts if it outweighs all text that is not set aside.
-    A marked article is kept whole; an unmarked one reaches from the first to the
-    last text that varies, with the headings before it.
     """
     page = _Page(wrapper)
     frames = frozenset(page.frames)
     for wanted in ("article", "main"):
-        marked = [p for p in page.parts if wanted in _words(p[1].key) and p[1].size]
+        marked = [p for p in page.parts if wanted in re.split("[ #]+", p[1].key) and p[1].size]
         shown = [p for p in marked if not p[2]] or [
             p for p in marked if not p[1].repeated and page.weight(p[1]) > page.plain]
         if shown:
-            return max(shown, key=lambda p: p[1].size)[0], frames, frozenset()
+            return max(shown, key=lambda p: p[1].size)[0], frames
     path, top = (), wrapper
     hidden = {own for own, _, aside in page.parts if aside}
     while kids := [c for c in top.children if c.size and (*path, c.key) not in hidden]:
@@ -295,24 +308,12 @@ def article_place(wrapper: Element, pages: int) -> Place:
                 or any(re.match("h[1-3]( |$)", c.key) for c in kids if c is not largest)):
             break
         path, top = (*path, largest.key), largest
-    template: set[tuple[str, ...]] = set()
-    if pages >= _LEAST_PAGES and top.text is None:
-        inside = [(own, part) for own, part, aside in page.parts
-                  if not aside and len(own) > len(path) and own[:len(path)] == path]
-        varied = [n for n, (_, part) in enumerate(inside)
-                  if not _is_constant(part) and all(map(_is_constant, part.children))]
-        if varied:
-            around = inside[:varied[0]] + inside[varied[-1] + 1:]
-            template = {own for own, part in around if part.size and _is_constant(part)
-                        and not re.match("h[2-6]( |$)", part.key)}
-            template -= {own for own, part in inside if not _is_constant(part)}
-            template -= {own for own, _ in inside[varied[0]:varied[-1] + 1]}
-    return path, frames, frozenset(template)
+    return path, frames
 
 
 def main_text(html: str, place: Place) -> str:
     """The article's blocks, one a line, of a page that the place fits; else an empty text."""
-    path, frames, template = place
+    path, frames = place
     blocks: list[str] = []
     block: list[str] = []
     keys: list[str] = []  # of the open elements that are not inline
@@ -327,15 +328,15 @@ def main_text(html: str, place: Place) -> str:
 
     for kind, value in _events(html):
         if kind == "open":
-            inline.append(value.split(" ", 1)[0] in _INLINE and not _is_aside(value, True))
+            inline.append(value.split(" ", 1)[0] in _INLINE and (
+                bool(keys and _PROSE.match(keys[-1])) or not _is_aside(value, True)))
             if inline[-1]:
                 continue
             end_block()
             keys.append(value)
             if not inside and tuple(keys) == path:
                 inside, began = True, len(keys)
-            elif inside and aside is None and (_is_aside(value, bool(path)) and tuple(keys) not in frames
-                                               or tuple(keys) in template):
+            elif inside and aside is None and _is_aside(value, bool(path)) and tuple(keys) not in frames:
                 aside = len(keys)
         elif kind == "close":
             if inline.pop():
@@ -353,47 +354,44 @@ def main_text(html: str, place: Place) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _place(wrapper: str, pages: int) -> Place:
-    return article_place(Element.load(json.loads(wrapper)), pages)
+def _place(wrapper: str) -> Place:
+    return article_place(Element.load(json.loads(wrapper)))
 
 
-def _extract(html: str | None, wrapper: str | None, pages: int | None) -> str:
+def _extract(html: str | None, wrapper: str | None) -> str:
     if not html:
         return ""
-    text = main_text(html, _place(wrapper, pages)) if wrapper else ""
-    return text or main_text(html, article_place(page_wrapper(html), 1))
+    text = main_text(html, _place(wrapper)) if wrapper else ""
+    return text or main_text(html, article_place(page_wrapper(html)))
 
 
 def host_wrappers(pages: DataFrame, salts: int = 32) -> DataFrame:
-    """``host, wrapper, pages``: the wrapper of each host over all its pages.
+    """``host, wrapper``: the wrapper of each host over all its pages.
 
     Partial wrappers of a host are merged in ``salts`` groups before the last
     merge, so that a host with a large share of all pages does not burden one task.
     """
-    schema = "host string, salt int, wrapper string, pages bigint"
+    schema = "host string, salt int, wrapper string"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            found: dict[str, tuple[Element, int]] = {}
+            found: dict[str, Element] = {}
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if html := html.as_py():
                     page = page_wrapper(html)
-                    known = found.get(host)
-                    found[host] = (merge(known[0], page), known[1] + 1) if known else (page, 1)
+                    found[host] = merge(found[host], page) if host in found else page
             salt = (TaskContext.get().partitionId() + number) % salts
             yield pa.RecordBatch.from_pylist(
-                [{"host": host, "salt": salt, "wrapper": json.dumps(w.dump()), "pages": n}
-                 for host, (w, n) in found.items()],
-                pa.schema([("host", pa.string()), ("salt", pa.int32()),
-                           ("wrapper", pa.string()), ("pages", pa.int64())]))
+                [{"host": host, "salt": salt, "wrapper": json.dumps(w.dump())} for host, w in found.items()],
+                pa.schema([("host", pa.string()), ("salt", pa.int32()), ("wrapper", pa.string())]))
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         merged = reduce(merge, (Element.load(json.loads(w)) for w in sorted(group["wrapper"])))
-        return group.head(1).assign(wrapper=json.dumps(merged.dump()), pages=group["pages"].sum())
+        return group.head(1).assign(wrapper=json.dumps(merged.dump()))
 
     partial = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(align, schema)
     return (partial.groupBy("host", "salt").applyInPandas(join, schema)
-            .groupBy("host").applyInPandas(join, schema).select("host", "wrapper", "pages"))
+            .groupBy("host").applyInPandas(join, schema).select("host", "wrapper"))
 
 
 def extract_main_text(pages: DataFrame, text: str = "text") -> DataFrame:
@@ -402,16 +400,17 @@ def extract_main_text(pages: DataFrame, text: str = "text") -> DataFrame:
     Blocks are joined by line feeds, white space in a block is a single space, and
     character references are decoded.  A page that its host's wrapper does not fit
     is read by a wrapper of its own.  Null or empty pages, and pages without an
-    article, have an empty text; pages with a null url form a host together.
+    article, have an empty text; pages with a null url form a host together.  Repeated
+    rows have the same text.
     """
     # written first, so that Spark knows their size and need not shuffle the pages if they are few
-    wrappers = materialize(host_wrappers(pages), "wrappers").select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"),
-                                           F.col("pages").alias("_pages"))
+    wrappers = materialize(host_wrappers(pages), "wrappers").select(
+        F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
 
     @F.arrow_udf("string")
-    def extract(html: pa.Array, wrapper: pa.Array, count: pa.Array) -> pa.Array:
-        rows = zip(html, wrapper.to_pylist(), count.to_pylist(), strict=True)
-        return pa.array([_extract(page.as_py(), *known) for page, *known in rows], pa.string())
+    def extract(html: pa.Array, wrapper: pa.Array) -> pa.Array:
+        return pa.array([_extract(page.as_py(), known) for page, known in
+                         zip(html, wrapper.to_pylist(), strict=True)], pa.string())
 
     return (pages.join(wrappers, host_of(F.col("url")) == F.col("_host"), "left")
-            .withColumn(text, extract("html", "_wrapper", "_pages")).drop("_host", "_wrapper", "_pages"))
+            .withColumn(text, extract("html", "_wrapper")).drop("_host", "_wrapper"))
