@@ -91,19 +91,22 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit_compression(docs: DataFrame, labels: DataFrame, per_label: int = 1500,
-                    dictionary_bytes: int = 1 << 17) -> CompressionClassifier:
+                    dictionary_bytes: int = 1 << 17, longest: int = 1 << 16) -> CompressionClassifier:
     """Learns from ``docs`` (``doc_id, text``) as ``labels`` (``doc_id, quality``) marks them.
 
     Uses at most ``per_label`` documents of each label, 1 for good and 0 for bad,
     chosen by the hash of their id: half of them fill the dictionaries, the
-    other half calibrate the score.  Null texts and other labels are left out.
+    other half calibrate the score.  Learning leaves out null texts, other labels
+    and texts of over ``longest`` bytes, so ``2 * per_label * longest`` bytes at most
+    reach the driver.  A repeated document counts once; its rows score alike.
     Without texts of both labels every text scores 0.5.
     """
     chosen = reduce(DataFrame.union, [
         labels.where(F.col("quality") == label).select("doc_id", "quality").distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in (1, 0)])
-    rows = (docs.select("doc_id", "text").where("text is not null")
-            .join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect())
+    rows = (docs.select("doc_id", "text").where(F.octet_length("text") <= longest)
+            .join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").collect())
     texts = {label: [r["text"].encode() for r in rows if r["quality"] == label] for label in (0, 1)}
     if min(map(len, texts.values())) < 2:
         return CompressionClassifier(b"", b"", 0.0, 0.0)

@@ -70,7 +70,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many secrets each document holds and where, from a new ledger."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = find_secrets(docs, SecretLedger(spark, new_work_dir(spark, "secrets")))
+    found = find_secrets(docs, SecretLedger(spark, new_work_dir(spark, "secrets")), path="doc_id")
     secrets = F.col("secrets")
 
     def number(kind: str) -> Column:

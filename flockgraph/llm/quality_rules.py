@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockgraph.operators.iterate import materialize
+
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SYMBOL = re.compile(r"[#*$%&|<>]")
 
@@ -157,5 +159,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
     Repeated rows share their verdict.  Null and empty texts go, as they have
     fewer than 50 words.
     """
-    counted = docs.select(F.struct("*").alias("doc"), text_counts(F.col("text")).alias("counts"))
+    counted = materialize(  # with the texts, which cost less to write than to count again
+        docs.select(F.struct("*").alias("doc"), text_counts(F.col("text")).alias("counts")), "counted_documents")
     return judge_counts(counted).where("counts.kept").select("doc.*")

@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by rules, and by a model where no rule fits.
 
-Rules name a host and the start of a path.  URLs that a rule decides are the
-labelled examples: a logistic regression on hashed character n-grams of host and
-path learns from a bounded sample of them and decides the rest.  Everything runs
+Rules name a host and the start of a path.  A logistic regression on hashed
+character n-grams of host and path decides the rest.  It learns from a labelled
+table of URLs or, without one, from a bounded sample of those that the rules decide.  Everything runs
 as built-in Spark expressions and Spark ML's own transformers.
 """
 
@@ -56,11 +56,10 @@ def deciding_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Col
 
 def char_grams(text: Column, sizes: tuple[int, ...] = (2, 3, 4)) -> Column:
     """All character n-grams of a text as an array of strings; none for null."""
-    length = F.coalesce(F.char_length(text), F.lit(0))
-    return F.concat(*[
-        F.when(length >= n, F.transform(F.sequence(F.lit(1), length - (n - 1)),
-                                        lambda at, n=n: F.substr(text, at, F.lit(n))))
-        .otherwise(F.array().cast("array<string>")) for n in sizes])
+    # looks ahead from every character, but not from the second half of one that Java stores as two
+    gram = r"(?s)(?=([^\x{DC00}-\x{DFFF}].{%d}))"
+    return F.coalesce(F.concat(*[F.regexp_extract_all(text, F.lit(gram % (n - 1)), F.lit(1)) for n in sizes]),
+                      F.array().cast("array<string>"))
 
 
 def _features(urls: DataFrame, host: Column, path: Column, buckets: int) -> DataFrame:
@@ -97,19 +96,22 @@ def fit_url_model(urls: DataFrame, most: int = 4000, buckets: int = 1 << 14) ->
         examples.unpersist()
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], labelled: DataFrame | None = None) -> DataFrame:
     """``pages`` with ``host, path, rule, verdict``, which replace columns of those names.
 
     ``rule`` is the name of the deciding rule or null; ``verdict`` is ``allow`` or
     ``block``, from the rule or else from the model.  A null url, or one without
-    ``://``, has an empty host and path.  If the rules decide no URL, or all alike,
-    the rest is allowed.
+    ``://``, has an empty host and path.
+
+    The model learns from ``labelled`` (``url``, and ``verdict`` as above), else from
+    what the rules decide.  If there are no examples, or all are alike, the rest is allowed.
     """
     split = pages.drop("rule", "verdict").withColumns({"host": host_of(F.col("url")),
                                                        "path": path_of(F.col("url"))})
     ruled = split.withColumn("_rule", deciding_rule(F.col("host"), F.col("path"), rules))
-    model = fit_url_model(ruled.select("host", "path", F.when(
-        F.col("_rule").isNotNull(), (F.col("_rule.verdict") == "block").cast("double")).alias("blocked")))
+    examples = (ruled.select("host", "path", F.col("_rule.verdict").alias("verdict")) if labelled is None else
+                labelled.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "verdict"))
+    model = fit_url_model(examples.select("host", "path", (F.col("verdict") == "block").cast("double").alias("blocked")))
     if model is None:
         guess = ruled.withColumn("_blocked", F.lit(0.0))
     else:

@@ -13,7 +13,7 @@ import corpus_pipeline
 from flockgraph.llm.corpus_queries import URL_RULES, mixed_documents
 from flockgraph.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_to_shards, target_sizes
 from flockgraph.llm.source_mixing import mix_sources, poisson_table, source_rates
-from flockgraph.llm.url_filter import fit_url_model, judge_urls
+from flockgraph.llm.url_filter import UrlRule, char_grams, fit_url_model, judge_urls
 
 SCHEMA = "doc_id bigint, text string, source string, shard string, copy string"
 
@@ -116,6 +116,23 @@ def test_url_rules_and_model(spark):
     assert judge_urls(pages.limit(0), URL_RULES).count() == 0
 
 
+def test_url_model_learns_from_given_labels(spark):
+    labelled = spark.createDataFrame(
+        [(f"http://{'casino' if i % 2 else 'museum'}{i}.org/{i}", "block" if i % 2 else "allow") for i in range(80)],
+        "url string, verdict string")
+    pages = spark.createDataFrame([("http://casino-x.org/a",), ("http://museum-x.org/a",), ("http://x.com/casino",)],
+                                  "url string")
+    assert [r.verdict for r in judge_urls(pages, URL_RULES, labelled).collect()] == ["block", "allow", "allow"]
+
+
+def test_grams_of_every_character(spark):
+    texts = ["", "a", "abcde", "x\n\U0001f600\U0001f600y", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", char_grams(F.col("t"), (1, 3))).collect()
+    for text, grams in rows:
+        text = text or ""
+        assert grams == [text[k:k + n] for n in (1, 3) for k in range(len(text) - n + 1)]
+
+
 def test_url_model_learns_from_rare_labels(spark):
     rows = [("good.com", f"/{i}", 0.0) for i in range(3000)] + [("bad.net", "/x", 1.0)]
     assert fit_url_model(spark.createDataFrame(rows, "host string, path string, blocked double"), most=100)
