@@ -17,7 +17,7 @@ from flockgraph.llm.quality_rules import keep_good
 from flockgraph.llm.secret_scan import SecretLedger, find_secrets, redact
 from flockgraph.llm.simhash_dedup import drop_near_copies
 from flockgraph.llm.source_mixing import mix_sources, source_rates
-from flockgraph.operators.iterate import materialize
+from flockgraph.operators.iterate import materialize_at, release
 from flockgraph.sources.tables import read_table
 
 
@@ -61,8 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies all stages to the table ``documents``; returns the last one's rows."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Applies all stages to the table ``documents``; returns the last one's rows.
+
+    A stage's files go as soon as the next stage has written its own.
+    """
+    docs, done = read_table(spark, tables_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        docs, path = materialize_at(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        if done:
+            release(spark, done)
+        done = path
     return docs
