@@ -135,10 +135,10 @@ def fit_votes(votes: DataFrame, rounds: int = 200) -> VoteModel:
     return VoteModel(float(prior), tuple(map(tuple, weights.tolist())))
 
 
-def judge_counts(counted: DataFrame, counts: str = "counts") -> DataFrame:
+def judge_counts(counted: DataFrame, counts: str = "counts", least_words: int = 50) -> DataFrame:
     """``counted`` with the verdict in the struct column ``counts`` of ``text_counts``.
 
-    Adds ``base_failed`` (fewer than 50 words, or more than half of the words
+    Adds ``base_failed`` (fewer than ``least_words`` words, or more than half of the words
     repeated in three-word windows), ``good`` (the probability from the votes) and
     ``kept`` (not failed, and ``good`` at least 0.5) to the struct.  How reliable
     the rules are comes from all rows, so ``counted`` is read twice.
@@ -146,19 +146,19 @@ def judge_counts(counted: DataFrame, counts: str = "counts") -> DataFrame:
     own = F.col(counts)
     votes = rule_votes(own)
     model = fit_votes(counted.select(votes.alias("votes")))
-    failed = (own["n_words"] < 50) | (100 * own["n_repeat_words"] > 50 * own["n_words"])
+    failed = (own["n_words"] < least_words) | (100 * own["n_repeat_words"] > 50 * own["n_words"])
     good = model.posterior(votes)
     return counted.withColumn(counts, F.struct(
         *[own[name].alias(name) for name in _COUNTS], failed.alias("base_failed"),
         good.alias("good"), (~failed & (good >= 0.5)).alias("kept")))
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns.
 
-    Repeated rows share their verdict.  Null and empty texts go, as they have
-    fewer than 50 words.
+    Repeated rows share their verdict.  Texts with fewer than ``least_words`` words
+    go, null and empty ones among them.
     """
     counted = materialize(  # with the texts, which cost less to write than to count again
         docs.select(F.struct("*").alias("doc"), text_counts(F.col("text")).alias("counts")), "counted_documents")
-    return judge_counts(counted).where("counts.kept").select("doc.*")
+    return judge_counts(counted, least_words=least_words).where("counts.kept").select("doc.*")
