@@ -22,8 +22,8 @@ from flockgraph.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that the weakly supervised quality rules reject."""
-    return keep_good(docs)
+    """Drops documents that the weakly supervised quality rules reject; short ones are not bad as such."""
+    return keep_good(docs, least_words=1)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
