@@ -102,3 +102,34 @@ def followers_at_follow(follows: DataFrame) -> DataFrame:
     return (dealt.withColumn("here", F.coalesce(F.sum("gained").over(earlier), F.lit(0))).where("gained = 0")
             .join(totals, ["dst", "stretch"])
             .select("src", "dst", "followed_at", (F.col("here") + F.col("so_far")).alias("followers_before")))
+
+
+def follow_bursts(follows: DataFrame, pause_seconds: int = 86_400) -> DataFrame:
+    """``user_id, started_at, ended_at, follows, accounts``: each account's follows without a longer pause.
+
+    ``follows`` counts records, ``accounts`` the different accounts followed; undated
+    records are left out.  A burst may last any time.
+
+    Records are dealt out by account and time, so an account that follows very many spans
+    several tasks; each needs to know only when the stretch before it ended, and how many
+    bursts began before.
+    """
+    rows = follows.where("followed_at IS NOT NULL").select(F.col("src").alias("user_id"), "dst", "followed_at")
+    dealt = materialize(rows.repartitionByRange("user_id", "followed_at")
+                        .withColumn("stretch", F.spark_partition_id()), "follow_times")
+    stretches = Window.partitionBy("user_id").orderBy("stretch")
+    ends = dealt.groupBy("user_id", "stretch").agg(F.max("followed_at").alias("last")).select(
+        "user_id", "stretch", F.lag("last").over(stretches).alias("before"))
+    inside = Window.partitionBy("user_id", "stretch").orderBy("followed_at")
+    previous = F.coalesce(F.lag("followed_at").over(inside), F.col("before"))
+    pause = F.unix_micros("followed_at") - F.unix_micros(previous)
+    starts = (dealt.join(ends, ["user_id", "stretch"])
+              .withColumn("starts", F.coalesce(pause > pause_seconds * 1_000_000, F.lit(True)).cast("int")))
+    begun = starts.groupBy("user_id", "stretch").agg(F.sum("starts").alias("starts")).select(
+        "user_id", "stretch", F.coalesce(F.sum("starts").over(stretches.rowsBetween(Window.unboundedPreceding, -1)),
+                                         F.lit(0)).alias("begun"))
+    numbered = starts.withColumn("here", F.sum("starts").over(inside.rowsBetween(Window.unboundedPreceding, 0))).join(
+        begun, ["user_id", "stretch"])
+    return (numbered.groupBy("user_id", (F.col("here") + F.col("begun")).alias("burst")).agg(
+        F.min("followed_at").alias("started_at"), F.max("followed_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("follows"), F.count_distinct("dst").alias("accounts")).drop("burst"))

@@ -7,7 +7,7 @@ in one pass over the offered rows, then commits the run.  It costs its own days,
 never the whole table.  A day offered again with as many rows is skipped; with
 another number of rows it is an error, as its first rows are already part of the
 table: merge a day only once it is over.  A run that stops before committing is
-ignored.  ``compact`` folds the summaries into one so that reads stay cheap.
+ignored.
 """
 
 from __future__ import annotations
@@ -22,11 +22,8 @@ from flockgraph.functions.calendar import utc_date
 from flockgraph.sources.ledger import (
     commit_run,
     committed_runs,
-    latest_compaction,
-    live_runs,
     new_run_id,
     run_paths,
-    write_manifest,
 )
 
 
@@ -80,28 +77,11 @@ class ArrivalStore:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table over every committed run, from one scan however many there are."""
-        compaction, runs = live_runs(spark, self.root)
-        paths = run_paths(self.root, "parts", runs)
-        if compaction is not None:
-            paths.append(f"{self.root}/compacted/{compaction}")
+        paths = run_paths(self.root, "parts", committed_runs(spark, self.root))
         if not paths:
             return spark.createDataFrame([], self.schema)
         return self.combine(spark.read.schema(self.schema).parquet(*paths))
 
-    def compact(self, spark: SparkSession) -> None:
-        """Folds the committed summaries into one table.
-
-        It is written first, then a manifest naming the runs it replaces; readers
-        switch over only once the manifest exists.  The merged days stay on record.
-        """
-        _, runs = live_runs(spark, self.root)
-        if not runs:
-            return
-        _, covered = latest_compaction(spark, self.root)
-        name = new_run_id()
-        self.read(spark).write.parquet(f"{self.root}/compacted/{name}")
-        write_manifest(spark, self.root, name, sorted(set(runs) | covered))
-
 
 def follower_count_store(root: str) -> ArrivalStore:
     """The table ``user_id, followers, last_seen_at``."""

@@ -43,6 +43,23 @@ def followers_at_follow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.followers_at_follow(read_follows(spark, tables_dir))
 
 
+FOLLOW_BURSTS_SQL = """
+WITH r AS (SELECT src, dst, followed_at,
+                  coalesce(followed_at - lag(followed_at) OVER w > INTERVAL 86400 SECONDS, true) AS starts
+           FROM follows WHERE followed_at IS NOT NULL WINDOW w AS (PARTITION BY src ORDER BY followed_at)),
+     n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY src ORDER BY followed_at ROWS UNBOUNDED PRECEDING) AS burst
+           FROM r)
+SELECT src AS user_id, min(followed_at) AS started_at, max(followed_at) AS ended_at, count(*) AS follows,
+       count(DISTINCT dst) AS accounts
+FROM n GROUP BY src, burst
+"""
+
+
+def follow_bursts(spark: SparkSession, tables_dir: str, pause_seconds: int = 86_400) -> DataFrame:
+    """Each account's follows in bursts without a long pause."""
+    return history.follow_bursts(read_follows(spark, tables_dir), pause_seconds)
+
+
 FOLLOW_EDGE_SNAPSHOT_SQL = """
 SELECT src, dst, count(*) AS records, min(followed_at) AS first_followed_at,
        max(seen_at) AS last_seen_at,

@@ -61,3 +61,18 @@ def streaming_hourly_top_followed(spark: SparkSession, tables_dir: str, n: int =
     root = root or new_work_dir(spark, "streaming_hourly_top_followed")
     fs.run_hourly_gains(_stream(spark, tables_dir), root)
     return fs.hourly_top_table(spark, root, n)
+
+
+STREAMING_FOLLOW_BACKS_SQL = """
+SELECT a.src, a.dst, a.followed_at, min(b.followed_at) AS returned_at
+FROM follows a JOIN follows b ON a.src = b.dst AND a.dst = b.src AND a.src <> a.dst
+     AND b.followed_at > a.followed_at AND b.followed_at <= a.followed_at + INTERVAL 604800 SECONDS
+GROUP BY a.src, a.dst, a.followed_at
+"""
+
+
+def streaming_follow_backs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Follows returned within seven days, from a stream joined with itself."""
+    root = root or new_work_dir(spark, "streaming_follow_backs")
+    fs.run_follow_backs(_stream(spark, tables_dir), _stream(spark, tables_dir), root)
+    return fs.follow_backs_table(spark, root)

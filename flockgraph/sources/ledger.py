@@ -65,39 +65,3 @@ def latest_attempts(spark: SparkSession, root: str) -> dict[str, str]:
 
 def run_paths(root: str, kind: str, runs: list[str]) -> list[str]:
     return [f"{root}/{kind}/run={r}" for r in runs]
-
-
-def write_manifest(spark: SparkSession, root: str, name: str, keys: list[str]) -> None:
-    """Records, after a compaction's data is written, which runs it replaces.
-
-    The manifest is one small file created on the driver; a compaction counts
-    only once its manifest exists, so a compaction that stops part way is
-    ignored and its runs stay in use.
-    """
-    fs, hpath = _fs_and_path(spark, f"{root}/_compactions/{name}")
-    out = fs.create(hpath, False)
-    try:
-        out.write(bytearray("".join(f"{k}\n" for k in keys), "utf-8"))
-    finally:
-        out.close()
-
-
-def latest_compaction(spark: SparkSession, root: str) -> tuple[str | None, set[str]]:
-    """The newest finished compaction and the run ids it replaces."""
-    fs, hpath = _fs_and_path(spark, f"{root}/_compactions")
-    if not fs.exists(hpath):
-        return None, set()
-    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath))
-    if not names:
-        return None, set()
-    latest = names[-1]
-    lines = spark.read.text(f"{root}/_compactions/{latest}").collect()
-    return latest, {r[0] for r in lines if r[0]}
-
-
-def live_runs(spark: SparkSession, root: str) -> tuple[str | None, list[str]]:
-    """The compaction to read (if any) and the committed runs it does not replace."""
-    compaction, covered = latest_compaction(spark, root)
-    runs = [r for r in committed_runs(spark, root) if r not in covered]
-    return compaction, runs
-

@@ -41,8 +41,8 @@ def read_follows_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(stream_path(spark, path))
 
 
-def _run(agg: DataFrame, sink: UpsertLog, checkpoint: str, available_now: bool = True) -> None:
-    writer = (agg.writeStream.outputMode("update")
+def _run(agg: DataFrame, sink: UpsertLog, checkpoint: str, available_now: bool = True, mode: str = "update") -> None:
+    writer = (agg.writeStream.outputMode(mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(sink.write_batch))
     if available_now:
@@ -134,3 +134,38 @@ def hourly_top_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return (gains.withColumn("rank_no", F.row_number().over(order).cast("int"))
             .where(F.col("rank_no") <= n)
             .select("hour", "rank_no", "user_id", "gain"))
+
+
+# -- follow-backs -------------------------------------------------------------------
+
+FOLLOW_BACKS_SCHEMA = "src bigint, dst bigint, followed_at timestamp, returned_at timestamp"
+
+
+def follow_backs(follows: DataFrame, again: DataFrame, days: int = 7) -> DataFrame:
+    """``src, dst, followed_at, returned_at``: each follow with the later ones that return it in time.
+
+    ``again`` is the same stream read once more.  Whichever record arrives first waits in
+    the state, for as long as it takes, since late ones count.
+    """
+    dated = "src != dst AND followed_at IS NOT NULL"
+    back = again.where(dated).select(F.col("src").alias("back_src"), F.col("dst").alias("back_dst"),
+                                     F.col("followed_at").alias("returned_at"))
+    wait = F.unix_micros("returned_at") - F.unix_micros("followed_at")
+    return (follows.where(dated).select("src", "dst", "followed_at")
+            .join(back, (F.col("src") == F.col("back_dst")) & (F.col("dst") == F.col("back_src"))
+                  & (wait > 0) & (wait <= days * _LATE_MICROS))
+            .select("src", "dst", "followed_at", "returned_at"))
+
+
+def follow_backs_sink(root: str) -> UpsertLog:
+    return UpsertLog(f"{root}/table", ["src", "dst", "followed_at"], ["returned_at"])
+
+
+def run_follow_backs(follows: DataFrame, again: DataFrame, root: str) -> None:
+    _run(follow_backs(follows, again), follow_backs_sink(root), f"{root}/checkpoint", mode="append")
+
+
+def follow_backs_table(spark: SparkSession, root: str) -> DataFrame:
+    """The first return of each follow that was returned in time; replayed records count once."""
+    return follow_backs_sink(root).rows(spark, FOLLOW_BACKS_SCHEMA).groupBy("src", "dst", "followed_at").agg(
+        F.min("returned_at").alias("returned_at"))

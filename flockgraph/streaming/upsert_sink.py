@@ -34,13 +34,17 @@ class UpsertLog:
          .write.parquet(f"{self.root}/updates/batch={name}/attempt={attempt}"))
         commit_run(batch.sparkSession, self.root, f"{name}.{attempt}")
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The current table: per key, the values of its latest committed batch."""
-        batches = latest_attempts(spark, self.root)
+    def rows(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Every row of the committed batches, with the number of its batch in ``_batch``."""
+        batches, schema = latest_attempts(spark, self.root), f"{schema}, _batch bigint"
         if not batches:
             return spark.createDataFrame([], schema)
-        rows = spark.read.schema(f"{schema}, _batch bigint").parquet(
+        return spark.read.schema(schema).parquet(
             *[f"{self.root}/updates/batch={b}/attempt={a}" for b, a in sorted(batches.items())])
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The current table: per key, the values of its latest committed batch."""
+        rows = self.rows(spark, schema)
         latest = F.max_by(F.struct(*self.values), F.col("_batch")).alias("_v")
         return (rows.groupBy(*self.keys).agg(latest)
                 .select(*self.keys, *[F.col(f"_v.{v}").alias(v) for v in self.values]))

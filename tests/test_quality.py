@@ -77,9 +77,7 @@ def test_stores_take_each_arrival_day_once(spark, scratch_dir):
              history.follow_edge_snapshot)]):
         assert store.merge(df) and not store.merge(df)
         assert spark_rows(view(store.read(spark))) == spark_rows(whole(df))
-        store.compact(spark)
         assert not store.merge(df) and store.merge(df.union(later))
-        store.compact(spark)
         assert spark_rows(view(store.read(spark))) == spark_rows(whole(df.union(later)))
         with pytest.raises(ValueError, match="was merged with 1 rows"):
             store.merge(later.union(later))

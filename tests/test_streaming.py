@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows, spark_rows
     (sr.streaming_follower_counts, sr.STREAMING_FOLLOWER_COUNTS_SQL),
     (sr.streaming_daily_follows, sr.STREAMING_DAILY_FOLLOWS_SQL),
     (sr.streaming_hourly_top_followed, sr.STREAMING_HOURLY_TOP_FOLLOWED_SQL),
+    (sr.streaming_follow_backs, sr.STREAMING_FOLLOW_BACKS_SQL),
 ])
 def test_matches_sql(spark, small_dir, query, sql):
     assert_same_rows(query(spark, small_dir), sql, small_dir)
@@ -50,3 +51,19 @@ def test_replayed_batch_is_written_once(spark, scratch_dir):
     sink.write_batch(second, 1)
     sink.write_batch(second, 1)
     assert spark_rows(sink.read(spark, fs.COUNTS_SCHEMA)) == [(1, 5), (2, 1)]
+
+
+def test_follow_backs_over_restarts_in_any_order(spark, scratch_dir):
+    day = 86_400
+    follows = [(1, 2, 0), (2, 1, 7 * day), (3, 4, 0), (4, 3, 7 * day + 1), (5, 6, 10), (6, 5, 10), (7, 7, 1), (7, 7, 2),
+               (8, 9, 5), (9, 8, 50), (9, 8, 20), (8, 9, 5)]
+    landing = f"{scratch_dir}/landing"
+    for row in (follows[1], follows[0], follows[2:8], follows[8:10], follows[10:]):  # one run each
+        rows = row if isinstance(row, list) else [row]
+        (spark.createDataFrame(rows, "src long, dst long, t long").selectExpr("src", "dst", "timestamp_seconds(t) AS followed_at")
+         .coalesce(1).write.mode("append").parquet(landing))
+        streams = [fs.read_follows_stream(spark, landing, spark.read.parquet(landing).schema) for _ in range(2)]
+        fs.run_follow_backs(*streams, f"{scratch_dir}/run")
+    found = fs.follow_backs_table(spark, f"{scratch_dir}/run").selectExpr(
+        "src", "dst", "unix_seconds(followed_at)", "unix_seconds(returned_at)")
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 0, 7 * day), (8, 9, 5, 20)]
