@@ -8,7 +8,6 @@ is turned into a probability by logistic calibration on other labelled texts.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import reduce
 

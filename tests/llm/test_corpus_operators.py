@@ -13,7 +13,7 @@ import corpus_pipeline
 from flockgraph.llm.corpus_queries import URL_RULES, mixed_documents
 from flockgraph.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_to_shards, target_sizes
 from flockgraph.llm.source_mixing import mix_sources, poisson_table, source_rates
-from flockgraph.llm.url_filter import UrlRule, char_grams, fit_url_model, judge_urls
+from flockgraph.llm.url_filter import char_grams, fit_url_model, judge_urls
 
 SCHEMA = "doc_id bigint, text string, source string, shard string, copy string"
 
