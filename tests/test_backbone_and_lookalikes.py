@@ -77,8 +77,10 @@ def test_bursts_match_sql(spark, small_dir):
 def test_a_burst_over_several_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        follows = spark.range(1000).selectExpr("5L AS src", "id % 90 AS dst", "timestamp_seconds(id + if(id < 700, 0, 10)) AS followed_at")
-        rows = follow_bursts(follows, pause_seconds=10).selectExpr("unix_seconds(started_at)", "unix_seconds(ended_at)", "follows", "accounts")
+        follows = spark.range(1000).selectExpr(
+            "5L AS src", "id % 90 AS dst", "timestamp_seconds(id + if(id < 700, 0, 10)) AS followed_at")
+        rows = follow_bursts(follows, pause_seconds=10).selectExpr(
+            "unix_seconds(started_at)", "unix_seconds(ended_at)", "follows", "accounts")
         assert sorted(map(tuple, rows.collect())) == [(0, 699, 700, 90), (710, 1009, 300, 90)]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
