@@ -133,3 +133,21 @@ def follow_bursts(follows: DataFrame, pause_seconds: int = 86_400) -> DataFrame:
     return (numbered.groupBy("user_id", (F.col("here") + F.col("begun")).alias("burst")).agg(
         F.min("followed_at").alias("started_at"), F.max("followed_at").alias("ended_at"),
         F.count(F.lit(1)).alias("follows"), F.count_distinct("dst").alias("accounts")).drop("burst"))
+
+
+def signup_cohort_retention(users: DataFrame, follows: DataFrame) -> DataFrame:
+    """``cohort, months_after, accounts, active``: how many of a month's new accounts follow anyone in later months.
+
+    ``accounts`` counts the whole cohort.  Months are UTC calendar months; months without
+    an active account have no row, nor have follows from before the sign-up month.
+    Accounts and follows without a time are left out.
+    """
+    joined = (users.where(F.col("joined_at").isNotNull())
+              .select("user_id", utc_month("joined_at").alias("cohort")).distinct())
+    months = (follows.where(F.col("followed_at").isNotNull())
+              .select(F.col("src").alias("user_id"), utc_month("followed_at").alias("month")).distinct())
+    active = (joined.join(months, "user_id").where("month >= cohort")
+              .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    sizes = joined.groupBy("cohort").agg(F.count(F.lit(1)).alias("accounts"))
+    return active.join(sizes, "cohort").select("cohort", "months_after", "accounts", "active")

@@ -129,6 +129,11 @@ def _three_vertex_triangles(pairs: DataFrame) -> DataFrame:
         (F.col("a_xz") * F.col("a_zy") * F.col("a_yx")).alias("c2"))
 
 
+def linked_triples(edges: DataFrame) -> DataFrame:
+    """``x, y, z``: every three accounts that are all linked, whichever way, once."""
+    return _three_vertex_triangles(edge_multiplicities(edges)).select("x", "y", "z")
+
+
 def trace_a3_ordered(edges: DataFrame) -> DataFrame:
     """One row, ``trace``: ``trace(A^3)`` by the degree-ordered method.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flockgraph.config import new_work_dir
 from flockgraph.operators import history, incremental
-from flockgraph.sources.tables import read_follows
+from flockgraph.sources.tables import read_follows, read_users
 
 MONTHLY_FOLLOW_GROWTH_SQL = """
 WITH d AS (SELECT src, dst, date_trunc('month', followed_at AT TIME ZONE 'UTC')::DATE AS month
@@ -60,6 +60,23 @@ def follow_bursts(spark: SparkSession, tables_dir: str, pause_seconds: int = 86_
     return history.follow_bursts(read_follows(spark, tables_dir), pause_seconds)
 
 
+SIGNUP_COHORT_RETENTION_SQL = """
+WITH u AS (SELECT DISTINCT user_id, date_trunc('month', joined_at AT TIME ZONE 'UTC')::DATE AS cohort
+           FROM users WHERE joined_at IS NOT NULL),
+     m AS (SELECT DISTINCT src, date_trunc('month', followed_at AT TIME ZONE 'UTC')::DATE AS month
+           FROM follows WHERE followed_at IS NOT NULL),
+     n AS (SELECT cohort, count(*) AS accounts FROM u GROUP BY cohort)
+SELECT cohort, date_diff('month', cohort, month)::INT AS months_after, any_value(accounts) AS accounts,
+       count(*) AS active
+FROM u JOIN m ON m.src = u.user_id AND m.month >= u.cohort JOIN n USING (cohort) GROUP BY ALL
+"""
+
+
+def signup_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many accounts of each sign-up month still follow others in later months."""
+    return history.signup_cohort_retention(read_users(spark, tables_dir), read_follows(spark, tables_dir))
+
+
 FOLLOW_EDGE_SNAPSHOT_SQL = """
 SELECT src, dst, count(*) AS records, min(followed_at) AS first_followed_at,
        max(seen_at) AS last_seen_at,

@@ -1,12 +1,11 @@
 """Exactly-once loading of raw edge files into a typed edge table.
 
 The store at ``root`` holds, per committed run, the parsed edges
-(``edges/run=<id>``), the malformed lines (``quarantine/run=<id>``) and the
-last line number of each file the run loaded (``files/run=<id>``).  A run skips
-the lines that committed runs already loaded, writes its three outputs, then
-commits, so a file that has grown adds its new lines only.
-Re-running a run, or restarting one that stopped, therefore adds nothing
-twice, and the stored table equals a parse of every line ever offered.
+(``edges/run=<id>``) and the malformed lines (``quarantine/run=<id>``), each with its
+file and line number.  A run leaves out the lines that committed runs hold, writes its
+two outputs, then commits, so it does not matter in which order the parts of a file
+are offered.  Re-running a run, or restarting one that stopped, adds nothing twice, and
+the stored table equals a parse of every line ever offered.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockgraph.operators.iterate import materialize_at, release
 from flockgraph.sources.edge_lines import parse_edge_lines, quarantine_edge_lines
 from flockgraph.sources.ledger import commit_run, committed_runs, new_run_id, run_paths
 
@@ -38,29 +38,26 @@ def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return _read_runs(spark, root, "quarantine", _LINE_SCHEMA)
 
 
-def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file, last_line``: how far committed runs have loaded each file."""
-    files = _read_runs(spark, root, "files", "file string, last_line bigint")
-    return files.groupBy("file").agg(F.max("last_line").alias("last_line"))
+def loaded_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``file, line_no`` of every line that a committed run has loaded, readable or not."""
+    return stored_edges(spark, root).select("file", "line_no").union(
+        stored_quarantine(spark, root).select("file", "line_no"))
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, root: str) -> str | None:
     """Loads the offered ``file, line_no, line`` rows not yet loaded.
 
     Returns the id of the committed run, or ``None`` when every offered line was
-    already loaded.  The offered lines are read once for each output.
+    already loaded.
     """
-    done = loaded_files(spark, root).select(F.col("file").alias("known"), "last_line")
-    fresh = (lines.join(done, F.col("file") == F.col("known"), "left")
-             .where("last_line is null or line_no > last_line").select(*lines.columns))
-    reached = fresh.groupBy("file").agg(F.max("line_no").alias("last_line"))
-    run_id = new_run_id()
-    reached.write.parquet(f"{root}/files/run={run_id}")
-    if spark.read.schema("file string, last_line bigint").parquet(f"{root}/files/run={run_id}").isEmpty():
-        return None
-    parse_edge_lines(fresh).write.parquet(f"{root}/edges/run={run_id}")
-    quarantine_edge_lines(fresh).write.parquet(f"{root}/quarantine/run={run_id}")
-    commit_run(spark, root, run_id)
+    fresh, path = materialize_at(lines.join(loaded_lines(spark, root), ["file", "line_no"], "left_anti"), "fresh_lines")
+    run_id = None
+    if not fresh.isEmpty():
+        run_id = new_run_id()
+        parse_edge_lines(fresh).write.parquet(f"{root}/edges/run={run_id}")
+        quarantine_edge_lines(fresh).write.parquet(f"{root}/quarantine/run={run_id}")
+        commit_run(spark, root, run_id)
+    release(spark, path)
     return run_id
 
 

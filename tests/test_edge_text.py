@@ -82,6 +82,14 @@ def test_ingest_adds_the_new_lines_of_a_grown_file(spark, lines, scratch_dir):
     assert ingest.stored_quarantine(spark, scratch_dir).count() == len(LINES) - len(GOOD)
 
 
+def test_ingest_takes_the_parts_of_a_file_in_any_order(spark, lines, scratch_dir):
+    for part in ("line_no > 3", "line_no = 2", "true"):
+        assert ingest.ingest_lines(spark, lines.where(part), scratch_dir) is not None
+    assert ingest.ingest_lines(spark, lines, scratch_dir) is None
+    assert ingest.stored_edges(spark, scratch_dir).count() == len(GOOD)
+    assert ingest.stored_quarantine(spark, scratch_dir).count() == len(LINES) - len(GOOD)
+
+
 def test_ingest_ignores_uncommitted_run(spark, lines, scratch_dir):
     root = scratch_dir + "/store"
     # A run that wrote its edges but stopped before committing.

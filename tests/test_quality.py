@@ -9,6 +9,7 @@ import pytest
 from flockgraph.operators import history, incremental, quality
 from flockgraph.plans import history_reports as hr
 from flockgraph.plans import quality_reports as qr
+from flockgraph.plans import upkeep_jobs as uj
 from tests.compare import assert_same_rows, spark_rows
 
 CASES = [
@@ -18,6 +19,8 @@ CASES = [
     (qr.follows_quality_summary, qr.FOLLOWS_QUALITY_SUMMARY_SQL),
     (qr.self_follow_report, qr.SELF_FOLLOW_REPORT_SQL),
     (qr.late_follow_quarantine, qr.LATE_FOLLOW_QUARANTINE_SQL),
+    (uj.purge_deleted_accounts, uj.PURGE_DELETED_ACCOUNTS_SQL),
+    (hr.signup_cohort_retention, hr.SIGNUP_COHORT_RETENTION_SQL),
     (hr.monthly_follow_growth, hr.MONTHLY_FOLLOW_GROWTH_SQL),
     (hr.follow_edge_snapshot, hr.FOLLOW_EDGE_SNAPSHOT_SQL),
     (hr.incremental_follower_counts, hr.INCREMENTAL_FOLLOWER_COUNTS_SQL),
