@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
 from flockgraph.operators.history import follow_bursts
@@ -70,6 +73,26 @@ def test_lookalikes_match_all_pairs(spark, max_edits):
     assert len(rows) == len(want) and set(map(tuple, rows)) == want
 
 
+def test_lookalikes_of_random_names(spark):
+    from flockgraph.operators.lookalikes import lookalike_handles
+
+    draw = random.Random(5)
+    names = sorted({"".join(draw.choice("ab") for _ in range(draw.randrange(11))) for _ in range(150)})
+    users = spark.createDataFrame(enumerate(names), "user_id long, handle string")
+    everyone = spark.createDataFrame([(-1, i) for i in range(len(names))], "src long, dst long")
+    for max_edits in (2, 3):
+        found = {(a, b): e for a, b, e, _ in lookalike_handles(users, everyone, max_edits, 1).collect()}
+        assert found == {(a, b): e for a, x in enumerate(names) for b, y in enumerate(names)
+                         if a != b and (e := _edits(x, y)) <= max_edits}
+
+
+def test_fragments_of_handles_are_never_broadcast(spark, small_dir):
+    found = structure_reports.lookalike_handles(spark, small_dir)
+    found.collect()
+    joins = re.findall(r"(\w+Join) \[f#", found._jdf.queryExecution().executedPlan().toString())
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_bursts_match_sql(spark, small_dir):
     assert_same_rows(history_reports.follow_bursts(spark, small_dir), history_reports.FOLLOW_BURSTS_SQL, small_dir)
 
