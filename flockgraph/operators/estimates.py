@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flockgraph.operators import triangles
 from flockgraph.operators.degrees import follower_counts, vertices
-from flockgraph.operators.iterate import materialize, materialize_observed
+from flockgraph.operators.iterate import bucketed, materialize, materialize_observed
 from flockgraph.operators.numbering import in_order
 
 #: Relative standard error of the per-account distinct-follower sketch.  At
@@ -143,10 +143,10 @@ def approx_pagerank(edges: DataFrame, damping: float = 0.85, walks_per_vertex: i
     ``walks_per_vertex`` walks start at every vertex.  At each step a walk
     stops with chance ``1 - damping`` (or at a vertex that follows nobody);
     otherwise it moves along a uniformly chosen out-row.  A vertex's rank is
-    its share of all visits.  A step is two equi-joins on unique keys -- the
-    walker's position against the out-edge ranges, then the drawn global
-    edge index -- so a hub never concentrates a join, and walkers are
-    written to shared storage each step so their random draws are fixed.
+its share of all visits.  The out-rows are numbered by source and stored with
+    the number range of the account they lead to, so a step is one join of the drawn
+    numbers to that table.  Only the numbers are shuffled, and no account is a key.
+    Walkers are written to shared storage each step, with the row they take next.
     Walks go on until the last one has stopped; ``damping`` must be below 1.
     """
     if not 0 <= damping < 1:
@@ -154,27 +154,29 @@ def approx_pagerank(edges: DataFrame, damping: float = 0.85, walks_per_vertex: i
     idx = _indexed_out_edges(edges)
     ranges = materialize(idx.groupBy(F.col("src").alias("pos"))
                          .agg(F.min("g").alias("start"), F.count(F.lit(1)).alias("outdeg")))
-    verts = vertices(edges)
-    walkers = materialize(verts.select(F.col("id").alias("pos"),
-                                       F.explode(F.sequence(F.lit(1), F.lit(walks_per_vertex))).alias("k"))
-                          .select("pos", F.monotonically_increasing_id().alias("walk")))
-    visits = [walkers.groupBy("pos").agg(F.count(F.lit(1)).alias("v"))]
-    for step in count(1):
-        go = F.rand(seed * 1_000_003 + step) < F.lit(damping)
-        moving = walkers.where(go).join(ranges, "pos")
-        drawn = moving.select("walk", (F.col("start") + F.floor(F.rand(seed * 7_919 + step)
-                                                                * F.col("outdeg")).cast("long")).alias("g"))
+    verts = vertices(edges).withColumnRenamed("id", "pos")
+
+    def drawn(step: int):
+        """The out-row taken next; null where the walk stops."""
+        number = F.col("start") + F.floor(F.rand(seed * 7_919 + step) * F.col("outdeg")).cast("long")
+        return F.when(F.rand(seed * 1_000_003 + step) < F.lit(damping), number).alias("g")
+
+    going = [F.count("g").alias("n")]
+    onward = materialize(idx.select("g", F.col("dst").alias("pos")).join(ranges, "pos", "left"), "numbered_rows")
+    with bucketed(onward, "g") as rows:
         walkers, _, alive = materialize_observed(
-            drawn.join(idx, "g").select(F.col("dst").alias("pos"), "walk"),
-            [F.count(F.lit(1)).alias("n")], "walkers")
-        if not alive["n"]:
-            break
-        visits.append(walkers.groupBy("pos").agg(F.count(F.lit(1)).alias("v")))
-    allv = visits[0]
-    for v in visits[1:]:
-        allv = allv.unionByName(v)
-    per = allv.groupBy("pos").agg(F.sum("v").alias("visits"))
-    n_visits = per.agg(F.sum("visits")).first()[0]
-    return (verts.join(per.withColumnRenamed("pos", "id"), "id", "left")
+            verts.join(ranges, "pos", "left").withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(walks_per_vertex))))
+            .select("pos", drawn(0)), going, "walkers")
+        visits = walkers.select("pos")
+        for step in count(1):
+            if not alive["n"]:
+                break
+            walkers, _, alive = materialize_observed(
+                rows.join(walkers.where("g IS NOT NULL").select("g"), "g").select("pos", drawn(step)), going, "walkers")
+            visits = visits.union(walkers.select("pos"))
+    per, _, seen = materialize_observed(visits.groupBy("pos").agg(F.count(F.lit(1)).alias("visits")),
+                                        [F.sum("visits").alias("n")], "visits")
+    n_visits = seen["n"] or 0
+    return (verts.withColumnRenamed("pos", "id").join(per.withColumnRenamed("pos", "id"), "id", "left")
             .select("id", (F.coalesce(F.col("visits"), F.lit(0)) / F.lit(float(n_visits))).alias("rank"),
                     F.coalesce(F.col("visits"), F.lit(0)).cast("long").alias("visits")))

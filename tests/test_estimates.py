@@ -82,6 +82,23 @@ def test_random_walks_go_on_until_all_have_stopped(spark):
         estimates.approx_pagerank(cycle, damping=1.0)
 
 
+def test_a_step_of_the_walks_joins_once(spark, monkeypatch):
+    """Only the numbers that the walkers drew are shuffled, not the follows."""
+    from flockgraph.operators import estimates
+
+    joins, save = [], estimates.materialize_observed
+
+    def counted(df, metrics, name="state"):
+        if name == "walkers":
+            joins.append(df._jdf.queryExecution().executedPlan().toString().count("Join"))
+        return save(df, metrics, name)
+
+    monkeypatch.setattr(estimates, "materialize_observed", counted)
+    cycle = spark.range(200).selectExpr("id AS src", "(id + 1) % 200 AS dst")
+    estimates.approx_pagerank(cycle, damping=0.3, walks_per_vertex=1)
+    assert len(joins) > 2 and set(joins[1:]) == {1}
+
+
 def test_distinct_followers_sketch_method(spark, small_dir, exact):
     from flockgraph.operators import estimates
     from flockgraph.sources.tables import read_edges
