@@ -72,7 +72,7 @@ GROUP BY a.src, a.dst, a.followed_at
 
 
 def streaming_follow_backs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Follows returned within seven days, from a stream joined with itself."""
+    """Follows returned within seven days, on a stream of follow records."""
     root = root or new_work_dir(spark, "streaming_follow_backs")
-    fs.run_follow_backs(_stream(spark, tables_dir), _stream(spark, tables_dir), root)
+    fs.run_follow_backs(_stream(spark, tables_dir), None, root)
     return fs.follow_backs_table(spark, root)

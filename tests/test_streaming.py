@@ -67,3 +67,10 @@ def test_follow_backs_over_restarts_in_any_order(spark, scratch_dir):
     found = fs.follow_backs_table(spark, f"{scratch_dir}/run").selectExpr(
         "src", "dst", "unix_seconds(followed_at)", "unix_seconds(returned_at)")
     assert sorted(map(tuple, found.collect())) == [(1, 2, 0, 7 * day), (8, 9, 5, 20)]
+
+
+def test_many_follows_between_two_accounts_are_not_paired_with_each_other(spark):
+    """Each follow has 20,000 returns in time; only the first one leaves the scan of the two accounts."""
+    rows = spark.range(40_000).selectExpr("id % 2 AS src", "1 - id % 2 AS dst", "timestamp_seconds(id) AS followed_at")
+    found = fs.follow_backs(rows).selectExpr("unix_seconds(returned_at) - unix_seconds(followed_at) AS wait")
+    assert [tuple(r) for r in found.groupBy("wait").count().collect()] == [(1, 39_999)]
