@@ -13,7 +13,9 @@ def mark_deleted(follows: DataFrame, users: DataFrame) -> DataFrame:
     deleted = vertices(follows).join(users.select(F.col("user_id").alias("id")), "id", "left_anti")
     marked = follows
     for end in ("src", "dst"):
-        marked = marked.join(deleted.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_deleted")), end, "left")
+        # only the deleted accounts are held in memory; a sort would hold all records of a hot account
+        gone = deleted.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_deleted")).hint("shuffle_hash")
+        marked = marked.join(gone, end, "left")
     return marked.select(*follows.columns, F.coalesce("src_deleted", "dst_deleted", F.lit(False)).alias("removed"))
 
 

@@ -2,8 +2,9 @@
 
 import os
 
+from flockgraph.operators import upkeep
 from flockgraph.plans import upkeep_jobs
-from flockgraph.sources.tables import read_edges, read_follows, read_table
+from flockgraph.sources.tables import read_edges, read_follows, read_table, read_users
 from tests.compare import spark_rows
 
 
@@ -19,6 +20,11 @@ def test_purge_splits_the_follow_table(spark, odd_dir, scratch_dir):
     assert upkeep_jobs.purge_deleted_accounts(spark, scratch_dir, out=f"{scratch_dir}/again").isEmpty()
 
 
+def test_follow_records_are_not_sorted_to_find_deleted_accounts(spark, small_dir):
+    marked = upkeep.mark_deleted(read_follows(spark, small_dir), read_users(spark, small_dir))
+    assert marked._jdf.queryExecution().executedPlan().toString().count("ShuffledHashJoin") == 2
+
+
 def test_edge_files_are_compared_with_the_table(spark, scratch_dir):
     spark.createDataFrame([(1, 2), (1, 2), (3, 3), (4, 5)], "src long, dst long").write.parquet(
         f"{scratch_dir}/follows.parquet")
