@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flockgraph.config import new_work_dir
 from flockgraph.operators.iterate import materialize_observed, release
+from flockgraph.operators.numbering import in_order
 
 
 def _roots(choices: DataFrame) -> DataFrame:
@@ -44,32 +45,33 @@ def spanning_backbone(follows: DataFrame) -> DataFrame:
     In each round every group of connected accounts takes its best link to another group,
     and the groups so joined become one (Borůvka, 1926), so there are at most as many
     rounds as the number of accounts has binary digits.  Only links between groups stay.
+    Links are numbered from the best on beforehand, so a round only compares numbers.
     """
     spark = follows.sparkSession
     left = [F.count(F.lit(1)).alias("links")]
-    links, path, seen = materialize_observed(
+    ordered, _ = in_order(
         follows.where("src != dst").groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .agg(F.max("weight").alias("strength")).withColumns({"group_a": F.col("a"), "group_b": F.col("b")}),
-        left, "backbone_links")
+        .agg(F.max("weight").alias("strength")), F.desc_nulls_last("strength"), F.col("a"), F.col("b"))
+    links, path, seen = materialize_observed(
+        ordered.select("no", F.col("a").alias("group_a"), F.col("b").alias("group_b")), left, "backbone_links")
     chosen: list[str] = []
-    # the least is the best; a null comes before all numbers, so missing weights are told apart first
-    order = [F.col("strength").isNull().alias("last"), (-F.col("strength")).alias("weak"), "a", "b"]
     while seen["links"]:
         sides = F.explode(F.array(F.struct(F.col("group_a").alias("group"), F.col("group_b").alias("other")),
                                   F.struct(F.col("group_b").alias("group"), F.col("group_a").alias("other"))))
-        best = (links.select(sides.alias("side"), F.struct(*order, "strength").alias("link"))
-                .groupBy("side.group").agg(F.min(F.struct("link", "side.other")).alias("best")))
         chosen.append(new_work_dir(spark, "backbone"))
-        best.select("group", "best.other", "best.link.a", "best.link.b", "best.link.strength").write.parquet(chosen[-1])
+        (links.select("no", sides.alias("side")).select("no", "side.*").groupBy("group")
+         .agg(F.min_by("other", "no").alias("other"), F.min("no").alias("no")).write.parquet(chosen[-1]))
         roots = _roots(spark.read.parquet(chosen[-1]).select("group", "other"))
         merged = links
         for side in ("group_a", "group_b"):
-            merged = merged.join(roots.select(F.col("group").alias(side), F.col("root").alias("_root")), side).drop(
-                side).withColumnRenamed("_root", side)
+            # only the roots are held in memory; a sort would hold all links of a large group
+            root = roots.select(F.col("group").alias(side), F.col("root").alias("_root")).hint("shuffle_hash")
+            merged = merged.join(root, side).drop(side).withColumnRenamed("_root", side)
         links, next_path, seen = materialize_observed(
-            merged.where("group_a != group_b").select("a", "b", "strength", "group_a", "group_b"), left, "backbone_links")
+            merged.where("group_a != group_b").select("no", "group_a", "group_b"), left, "backbone_links")
         release(spark, path)
         path = next_path
     if not chosen:
         return spark.createDataFrame([], "a long, b long, strength long")
-    return spark.read.parquet(*chosen).select("a", "b", "strength").distinct()
+    best = spark.read.parquet(*chosen).select("no").hint("shuffle_hash")
+    return ordered.join(best, "no", "left_semi").select("a", "b", "strength")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockgraph.operators.iterate import materialize
 
 
-def in_order(df: DataFrame, *keys: str) -> tuple[DataFrame, int]:
+def in_order(df: DataFrame, *keys: str | Column) -> tuple[DataFrame, int]:
     """``df`` with ``no``: 0, 1, 2, ... in order of ``keys``; and the number of rows.
 
     Ranges of the keys are sorted and numbered each in its own task; the ranges' sizes,

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from flockgraph.operators import backbone
 from flockgraph.operators.history import follow_bursts
 from flockgraph.operators.quality import handle_key
 from flockgraph.plans import history_reports, structure_reports
@@ -45,6 +46,20 @@ def test_backbone_matches_links_taken_one_by_one(spark, small_dir):
     assert len(found) == len(want) and set(map(tuple, found)) == want
 
 
+def test_backbone_does_not_sort_the_links_of_a_large_group(spark, monkeypatch):
+    plans, save = [], backbone.materialize_observed
+
+    def saved(df, metrics, name):
+        if name == "backbone_links":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(df, metrics, name)
+
+    monkeypatch.setattr(backbone, "materialize_observed", saved)
+    follows = spark.range(1, 40).selectExpr("id AS src", "id div 2 AS dst", "id % 5 AS weight")
+    assert backbone.spanning_backbone(follows).count() == 39
+    assert len(plans) > 1 and all(plan.count("ShuffledHashJoin") == 2 for plan in plans[1:])
+
+
 def _edits(a, b):
     line = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
